@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchflow.config import RunConfig
-from punchflow.operators.incremental import backlog, read_cursor
+from punchflow.operators.incremental import backlog, eligible_for_hr, read_cursor
 from punchflow.operators.outbox import committed_cursors, not_yet_sent, outbox_rows
 from punchflow.plans.common import RunReport
 from punchflow.sinks.lake import Lake
@@ -50,5 +50,5 @@ def export(lake: Lake, cfg: RunConfig, crash_before_commit: bool = False) -> tup
 
 def refill(lake: Lake, cfg: RunConfig) -> DataFrame:
     """Append every eligible punch the outbox lacks, whatever the cursor says."""
-    return append_to_outbox(lake, backlog(lake.read("punch_log"), -1, cfg.hr_prefixes).where(
-        F.col("log_id").isNotNull()), cfg, above=None)
+    eligible = eligible_for_hr(lake.read("punch_log"), cfg.hr_prefixes)
+    return append_to_outbox(lake, eligible, cfg, above=None)
