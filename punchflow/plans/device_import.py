@@ -27,12 +27,22 @@ def upsert_device_rows(lake: Lake, rows: DataFrame, cfg: RunConfig, job: str) ->
     """Upsert device rows into the lake's punch log, rewriting touched days only."""
     punches = device_rows_to_punches(rows, cfg.offset_minutes)
     winners = lake.stage(latest_per_key(punches), "winners")
-    total = rows.count()
+    report = upsert_winners(lake, winners, job)
+    report.total = rows.count()
+    report.skipped = report.total - report.extra.get("inserted", 0)
+    return report
+
+
+def upsert_winners(lake: Lake, winners: DataFrame, job: str) -> RunReport:
+    """Merge one winner per key into the punch log.
+
+    Only the stored-time days the winners fall on are read and rewritten;
+    the list of those days is the only thing collected to the driver.
+    """
+    report = RunReport(job=job)
     n_winners = winners.count()
-    report = RunReport(job=job, total=total)
     if n_winners == 0:
         return report
-    # Days the incoming keys fall on: one value per touched partition.
     days = [r["d"] for r in winners.select(F.to_date("log_date").alias("d")).distinct().collect()]
     punch_log = lake.read("punch_log", keep_layout=True)
     base = max_log_id(punch_log)
@@ -42,7 +52,6 @@ def upsert_device_rows(lake: Lake, rows: DataFrame, cfg: RunConfig, job: str) ->
     n_fresh = fresh.count()
     lake.overwrite_partitions("punch_log", kept.unionByName(fresh))
     lake.clean_staging()
-    report.skipped = total - n_fresh
     report.extra = {"inserted": n_fresh, "keys": n_winners, "base_log_id": base}
     return report
 

@@ -31,6 +31,7 @@ PARTITIONS: dict[str, list[str]] = {
     "punch_log": ["log_day"],
     "daily_tasks": ["punch_date"],
     "sales_rollup": ["punch_date"],
+    "stream_rollup": ["punch_date"],
 }
 
 # Layout columns derived from the data, added on write and dropped on read.
@@ -50,6 +51,10 @@ EXTRA_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("first_in", schemas.TS), T.StructField("last_out", schemas.TS),
         T.StructField("is_mapped", T.BooleanType()), T.StructField("in_time", schemas.TS),
         T.StructField("out_time", schemas.TS), T.StructField("is_imputed", T.BooleanType())]),
+    "stream_rollup": T.StructType([
+        T.StructField("day_start_type", T.LongType()), T.StructField("punch_date", T.DateType()),
+        T.StructField("user_erp_id", T.StringType()), T.StructField("first_in", schemas.TS),
+        T.StructField("last_out", schemas.TS)]),
     "timeline_rejects": T.StructType([
         T.StructField("fetch_id", T.LongType()), T.StructField("request_erp_id", T.StringType()),
         T.StructField("request_date", T.DateType()), T.StructField("http_status", T.IntegerType()),
