@@ -25,11 +25,12 @@ from punchflow.sinks.lake import Lake
 
 def upsert_device_rows(lake: Lake, rows: DataFrame, cfg: RunConfig, job: str) -> RunReport:
     """Upsert device rows into the lake's punch log, rewriting touched days only."""
+    total = rows.count()
     punches = device_rows_to_punches(rows, cfg.offset_minutes)
     winners = lake.stage(latest_per_key(punches), "winners")
     report = upsert_winners(lake, winners, job)
-    report.total = rows.count()
-    report.skipped = report.total - report.extra.get("inserted", 0)
+    report.total = total
+    report.skipped = total - report.extra.get("inserted", 0)
     return report
 
 
