@@ -37,14 +37,14 @@ class RunConfig:
     run_ts        audit timestamp stamped on written rows, and the fill value
                   for pairs with no time at all
     offset_minutes  site offset subtracted to get stored time
-    page_size     device rows read per import run
+    page_size     device rows read per import run (None: no limit)
     lookback_days number of days re-fetched to catch late activities
     """
 
     run_date: dt.date
     run_ts: dt.datetime
     offset_minutes: int = SITE_OFFSET_MINUTES
-    page_size: int = IMPORT_PAGE_SIZE
+    page_size: int | None = IMPORT_PAGE_SIZE
     lookback_days: int = 3
     hr_prefixes: tuple[str, ...] = field(default=HR_CODE_PREFIXES)
     hr_code_length: int = HR_CODE_LENGTH

@@ -35,10 +35,14 @@ def mark_value(punch_log: DataFrame, month_start: dt.date) -> int:
     return int(high_water_mark(punch_log, month_start).first()["mark"])
 
 
-def page_above(rows: DataFrame, mark: int, page_size: int = IMPORT_PAGE_SIZE,
+def page_above(rows: DataFrame, mark: int, page_size: int | None = IMPORT_PAGE_SIZE,
                id_col: str = "device_log_id") -> DataFrame:
-    """The ``page_size`` smallest ids above the mark (a bounded top-N)."""
-    return rows.where(F.col(id_col) > F.lit(mark)).orderBy(id_col).limit(page_size)
+    """The ``page_size`` smallest ids above the mark (a bounded top-N).
+
+    ``page_size`` None reads every row above the mark, unordered.
+    """
+    above = rows.where(F.col(id_col) > F.lit(mark))
+    return above if page_size is None else above.orderBy(id_col).limit(page_size)
 
 
 def smallest_ids(rows: DataFrame, n: int, id_col: str = "device_log_id") -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchflow.config import RunConfig
+from punchflow.functions.ids import id_as_number
+from punchflow.functions.times import to_stored_time
 from punchflow.operators.incremental import mark_value, page_above, shard
 from punchflow.operators.reports import not_imported
 from punchflow.operators.upsert import device_rows_to_punches, latest_per_key, max_log_id, merge
@@ -82,7 +84,7 @@ def drain(lake: Lake, device_logs: DataFrame, cfg: RunConfig, max_passes: int =
         r = import_page(lake, device_logs, cfg)
         reports.append(r)
         mark = r.extra["mark"]
-        if r.total == 0 or r.total < cfg.page_size or mark == previous_mark:
+        if r.total == 0 or cfg.page_size is None or r.total < cfg.page_size or mark == previous_mark:
             break
         previous_mark = mark
     return reports
@@ -92,9 +94,19 @@ def catch_up(lake: Lake, device_logs: DataFrame, cfg: RunConfig, year: int, mont
     """Import every row of a past month's shard that the punch log lacks.
 
     No page limit and no mark: the candidates are an anti join of the shard
-    with the punch log's numeric source ids, so a second run finds nothing.
+    with the punch log's numeric source ids.  A candidate whose punch (user,
+    stored time) already reached the log through a newer source row is a
+    superseded re-upload, not a missing row, and is skipped; so a second
+    run finds nothing to do.
     """
-    rows = not_imported(shard(device_logs, year, month), lake.read("punch_log"))
+    punch_log = lake.read("punch_log")
+    candidates = not_imported(shard(device_logs, year, month), punch_log)
+    newer = punch_log.select(F.col("user_id").alias("_u"), F.col("log_date").alias("_d"),
+                             id_as_number("source_log_id").alias("_src")).where(F.col("_src").isNotNull())
+    key_user = F.coalesce(F.col("user_id"), F.lit(""))
+    key_time = to_stored_time("log_date", cfg.offset_minutes)
+    superseded = (key_user == F.col("_u")) & (key_time == F.col("_d")) & (F.col("_src") > F.col("device_log_id"))
+    rows = candidates.join(newer, superseded, "left_anti")
     staged = lake.stage(rows, "catch-up")
     return upsert_device_rows(lake, staged, cfg, "device_import_catch_up")
 

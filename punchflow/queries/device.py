@@ -82,7 +82,10 @@ SELECT * FROM device_logs WHERE {_SHARD} AND device_log_id > {_MARK} ORDER BY de
 
 PUNCH_UPSERT_SQL = _UPSERT.format(rows=f"SELECT * FROM device_logs WHERE {_SHARD}")
 
-DEVICE_IMPORT_CATCH_UP_SQL = _UPSERT.format(rows=_NEW_ROWS.format(shard="shard_year = 2026 AND shard_month = 5"))
+DEVICE_IMPORT_CATCH_UP_SQL = _UPSERT.format(rows=_NEW_ROWS.format(shard="shard_year = 2026 AND shard_month = 5") + f"""
+  AND NOT EXISTS (SELECT 1 FROM punch_log q WHERE q.user_id = COALESCE(d.user_id, '')
+                  AND q.log_date = d.log_date - INTERVAL 330 MINUTE
+                  AND {_NUM.format(c='q.source_log_id')} > d.device_log_id)""")
 
 
 def _src(spark: SparkSession, tables_dir: str):

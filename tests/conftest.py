@@ -21,6 +21,7 @@ def data_path(name: str) -> str:
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("punchflow-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC"))
