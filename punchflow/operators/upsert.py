@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from punchflow.config import SITE_OFFSET_MINUTES
 from punchflow.functions.times import to_stored_time
-from punchflow.operators.sequence import number_rows
+from punchflow.operators.sequence import number_bounded, number_rows
 
 KEY = ("user_id", "log_date")
 VALUE_COLUMNS = ("device_id", "user_id", "log_date", "log_type", "source_created_date", "source_log_id")
@@ -46,12 +46,16 @@ def device_rows_to_punches(rows: DataFrame, offset_minutes: int = SITE_OFFSET_MI
 
 
 def latest_per_key(punches: DataFrame) -> DataFrame:
-    """One punch per key: the one with the highest source id."""
+    """One punch per key: the one with the highest source id.
+
+    ``_n`` counts the incoming rows per key, for the run's row counts.
+    """
     packed = F.struct(*[F.col(c) for c in VALUE_COLUMNS if c not in KEY], F.col("_source_id"))
-    return (punches.groupBy(*KEY).agg(F.max_by(packed, F.col("_source_id")).alias("_w"))
+    return (punches.groupBy(*KEY).agg(F.max_by(packed, F.col("_source_id")).alias("_w"),
+                                      F.count(F.lit(1)).alias("_n"))
             .select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in VALUE_COLUMNS if c not in KEY],
-                    F.col("_w._source_id").alias("_source_id"))
-            .select(*VALUE_COLUMNS, "_source_id"))
+                    F.col("_w._source_id").alias("_source_id"), "_n")
+            .select(*VALUE_COLUMNS, "_source_id", "_n"))
 
 
 def _all_equal(left: DataFrame, right: DataFrame) -> Column:
@@ -62,10 +66,11 @@ def _all_equal(left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
-def merge(existing: DataFrame, winners: DataFrame, base_id: int) -> tuple[DataFrame, DataFrame]:
+def merge(existing: DataFrame, winners: DataFrame, base_id: int, bounded: bool = False) -> tuple[DataFrame, DataFrame]:
     """(kept existing rows, new rows with ids) after upserting ``winners``.
 
-    The union of the two is the table after the upsert.
+    The union of the two is the table after the upsert.  ``bounded`` says the
+    winners are at most one page, so a single numbering window is enough.
     """
     w = winners.alias("w")
     e = existing.alias("e")
@@ -74,7 +79,8 @@ def merge(existing: DataFrame, winners: DataFrame, base_id: int) -> tuple[DataFr
     same = e.join(w, key_match & _all_equal(e, w), "left_semi")
     kept = untouched.unionByName(same)
     fresh = w.join(e, key_match & _all_equal(w, e), "left_anti")
-    fresh = number_rows(fresh, ["_source_id"], "log_id", base=base_id).select(*PUNCH_COLUMNS)
+    numbering = number_bounded if bounded else number_rows
+    fresh = numbering(fresh, ["_source_id"], "log_id", base=base_id).select(*PUNCH_COLUMNS)
     return kept.select(*PUNCH_COLUMNS), fresh
 
 

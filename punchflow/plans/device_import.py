@@ -25,37 +25,36 @@ from punchflow.plans.common import RunReport
 from punchflow.sinks.lake import Lake
 
 
-def upsert_device_rows(lake: Lake, rows: DataFrame, cfg: RunConfig, job: str) -> RunReport:
+def upsert_device_rows(lake: Lake, rows: DataFrame, cfg: RunConfig, job: str, bounded: bool = False) -> RunReport:
     """Upsert device rows into the lake's punch log, rewriting touched days only."""
-    total = rows.count()
     punches = device_rows_to_punches(rows, cfg.offset_minutes)
     winners = lake.stage(latest_per_key(punches), "winners")
-    report = upsert_winners(lake, winners, job)
-    report.total = total
-    report.skipped = total - report.extra.get("inserted", 0)
-    return report
+    return upsert_winners(lake, winners, job, bounded)
 
 
-def upsert_winners(lake: Lake, winners: DataFrame, job: str) -> RunReport:
+def upsert_winners(lake: Lake, winners: DataFrame, job: str, bounded: bool = False) -> RunReport:
     """Merge one winner per key into the punch log.
 
-    Only the stored-time days the winners fall on are read and rewritten;
-    the list of those days is the only thing collected to the driver.
+    Only the stored-time days the winners fall on are read and rewritten.
+    One aggregate gives the touched days with their winner and row counts;
+    that per-day list is all that reaches the driver.
     """
-    report = RunReport(job=job)
-    n_winners = winners.count()
-    if n_winners == 0:
+    per_day = (winners.groupBy(F.to_date("log_date").alias("d"))
+               .agg(F.count(F.lit(1)).alias("keys"), F.sum("_n").alias("rows")).collect())
+    report = RunReport(job=job, total=sum(int(r["rows"]) for r in per_day))
+    if not per_day:
         return report
-    days = [r["d"] for r in winners.select(F.to_date("log_date").alias("d")).distinct().collect()]
+    days = [r["d"] for r in per_day]
     punch_log = lake.read("punch_log", keep_layout=True)
     base = max_log_id(punch_log)
     touched = punch_log.where(F.col("log_day").isin(days)).drop("log_day")
-    kept, fresh = merge(touched, winners, base)
-    fresh = lake.stage(fresh, "fresh")
-    n_fresh = fresh.count()
-    lake.overwrite_partitions("punch_log", kept.unionByName(fresh))
+    kept, fresh = merge(touched, winners.drop("_n"), base, bounded)
+    merged = lake.stage(lake.with_layout("punch_log", kept.unionByName(fresh)), "merged")
+    n_fresh = merged.where(F.col("log_id") > F.lit(base)).count()
+    lake.overwrite_partitions("punch_log", merged, staged=True)
     lake.clean_staging()
-    report.extra = {"inserted": n_fresh, "keys": n_winners, "base_log_id": base}
+    report.skipped = report.total - n_fresh
+    report.extra = {"inserted": n_fresh, "keys": sum(int(r["keys"]) for r in per_day), "base_log_id": base}
     return report
 
 
@@ -64,8 +63,8 @@ def import_page(lake: Lake, device_logs: DataFrame, cfg: RunConfig) -> RunReport
     punch_log = lake.read("punch_log", keep_layout=True)
     recent = punch_log.where(F.col("log_day") >= F.lit(cfg.month_start)).drop("log_day")
     mark = mark_value(recent, cfg.month_start)
-    page = lake.stage(page_above(shard(device_logs, cfg.run_year, cfg.run_month), mark, cfg.page_size), "page")
-    report = upsert_device_rows(lake, page, cfg, "device_import")
+    page = page_above(shard(device_logs, cfg.run_year, cfg.run_month), mark, cfg.page_size)
+    report = upsert_device_rows(lake, page, cfg, "device_import", bounded=cfg.page_size is not None)
     report.extra["mark"] = mark
     return report
 
@@ -107,8 +106,7 @@ def catch_up(lake: Lake, device_logs: DataFrame, cfg: RunConfig, year: int, mont
     key_time = to_stored_time("log_date", cfg.offset_minutes)
     superseded = (key_user == F.col("_u")) & (key_time == F.col("_d")) & (F.col("_src") > F.col("device_log_id"))
     rows = candidates.join(newer, superseded, "left_anti")
-    staged = lake.stage(rows, "catch-up")
-    return upsert_device_rows(lake, staged, cfg, "device_import_catch_up")
+    return upsert_device_rows(lake, rows, cfg, "device_import_catch_up")
 
 
 def month_of(d: dt.date) -> tuple[int, int]:

@@ -112,7 +112,8 @@ class Lake:
         fs, p = self._fs(self.path(name))
         return bool(fs.exists(p))
 
-    def _with_layout(self, name: str, df: DataFrame) -> DataFrame:
+    def with_layout(self, name: str, df: DataFrame) -> DataFrame:
+        """Add the table's derived layout columns (e.g. the partition day)."""
         derived = DERIVED.get(name, {})
         return df.withColumns({c: f() for c, f in derived.items()}) if derived else df
 
@@ -131,7 +132,7 @@ class Lake:
     # -- writes -----------------------------------------------------------
     def _writer(self, name: str, df: DataFrame, mode: str):
         cols = [c for c in self.schema(name).fieldNames() if c in df.columns or c in DERIVED.get(name, {})]
-        df = self._with_layout(name, df).select(*cols)
+        df = self.with_layout(name, df).select(*cols)
         parts = PARTITIONS.get(name, [])
         if parts:
             # Let adaptive execution split large partitions before writing.
@@ -157,13 +158,17 @@ class Lake:
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a whole table with ``df``, computed completely before the swap."""
-        staged = self.stage(self._with_layout(name, df), name)
+        staged = self.stage(self.with_layout(name, df), name)
         self._writer(name, staged, "overwrite").parquet(self.path(name))
 
-    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
-        """Rewrite only the partitions present in ``df`` (dynamic overwrite)."""
-        staged = self.stage(self._with_layout(name, df), name)
-        (self._writer(name, staged, "overwrite").option("partitionOverwriteMode", "dynamic")
+    def overwrite_partitions(self, name: str, df: DataFrame, staged: bool = False) -> None:
+        """Rewrite only the partitions present in ``df`` (dynamic overwrite).
+
+        ``df`` is staged first unless the caller already staged it.
+        """
+        if not staged:
+            df = self.stage(self.with_layout(name, df), name)
+        (self._writer(name, df, "overwrite").option("partitionOverwriteMode", "dynamic")
          .parquet(self.path(name)))
 
     def clean_staging(self) -> None:

@@ -31,10 +31,10 @@ def winners_stream(device_stream: DataFrame, cfg: RunConfig, state_horizon: str
             "_arrival", state_horizon)
     punches = device_rows_to_punches(rows, cfg.offset_minutes)
     packed = F.struct(*[F.col(c) for c in VALUE_COLUMNS if c not in KEY], F.col("_source_id"))
-    return (punches.groupBy(*KEY).agg(F.max_by(packed, "_source_id").alias("_w"))
+    return (punches.groupBy(*KEY).agg(F.max_by(packed, "_source_id").alias("_w"), F.count(F.lit(1)).alias("_n"))
             .select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in VALUE_COLUMNS if c not in KEY],
-                    F.col("_w._source_id").alias("_source_id"))
-            .select(*VALUE_COLUMNS, "_source_id"))
+                    F.col("_w._source_id").alias("_source_id"), "_n")
+            .select(*VALUE_COLUMNS, "_source_id", "_n"))
 
 
 def start(lake: Lake, device_stream: DataFrame, cfg: RunConfig, checkpoint: str,
