@@ -28,16 +28,23 @@ VALUE_COLUMNS = ("device_id", "user_id", "log_date", "log_type", "source_created
 PUNCH_COLUMNS = ("log_id",) + VALUE_COLUMNS
 
 
-def device_rows_to_punches(rows: DataFrame, offset_minutes: int = SITE_OFFSET_MINUTES) -> DataFrame:
+def device_rows_to_punches(rows: DataFrame, offset_minutes: int = SITE_OFFSET_MINUTES,
+                           app_rows_stored: bool = False) -> DataFrame:
     """Device rows in the punch log's shape, shifted to stored time.
 
     A null badge becomes empty text; ``_source_id`` keeps the numeric source
-    id for ordering.
+    id for ordering.  With ``app_rows_stored`` the rows the app syncs wrote
+    (no device, no direction), whose time is already stored time, are not
+    shifted a second time.
     """
+    shifted = to_stored_time("log_date", offset_minutes)
+    if app_rows_stored:
+        app_row = F.col("device_id").isNull() & F.col("log_type").isNull()
+        shifted = F.when(app_row, F.col("log_date")).otherwise(shifted)
     return rows.select(
         F.col("device_id"),
         F.coalesce(F.col("user_id"), F.lit("")).alias("user_id"),
-        to_stored_time("log_date", offset_minutes).alias("log_date"),
+        shifted.alias("log_date"),
         F.col("log_type"),
         F.col("created_date").alias("source_created_date"),
         F.col("device_log_id").cast("string").alias("source_log_id"),

@@ -25,9 +25,10 @@ from punchflow.plans.common import RunReport
 from punchflow.sinks.lake import Lake
 
 
-def upsert_device_rows(lake: Lake, rows: DataFrame, cfg: RunConfig, job: str, bounded: bool = False) -> RunReport:
+def upsert_device_rows(lake: Lake, rows: DataFrame, cfg: RunConfig, job: str, bounded: bool = False,
+                       app_rows_stored: bool = False) -> RunReport:
     """Upsert device rows into the lake's punch log, rewriting touched days only."""
-    punches = device_rows_to_punches(rows, cfg.offset_minutes)
+    punches = device_rows_to_punches(rows, cfg.offset_minutes, app_rows_stored)
     winners = lake.stage(latest_per_key(punches), "winners")
     return upsert_winners(lake, winners, job, bounded)
 
@@ -58,18 +59,20 @@ def upsert_winners(lake: Lake, winners: DataFrame, job: str, bounded: bool = Fal
     return report
 
 
-def import_page(lake: Lake, device_logs: DataFrame, cfg: RunConfig) -> RunReport:
+def import_page(lake: Lake, device_logs: DataFrame, cfg: RunConfig, app_rows_stored: bool = False) -> RunReport:
     """One run-month import run; an empty page changes nothing."""
     punch_log = lake.read("punch_log", keep_layout=True)
     recent = punch_log.where(F.col("log_day") >= F.lit(cfg.month_start)).drop("log_day")
     mark = mark_value(recent, cfg.month_start)
     page = page_above(shard(device_logs, cfg.run_year, cfg.run_month), mark, cfg.page_size)
-    report = upsert_device_rows(lake, page, cfg, "device_import", bounded=cfg.page_size is not None)
+    report = upsert_device_rows(lake, page, cfg, "device_import", bounded=cfg.page_size is not None,
+                                app_rows_stored=app_rows_stored)
     report.extra["mark"] = mark
     return report
 
 
-def drain(lake: Lake, device_logs: DataFrame, cfg: RunConfig, max_passes: int = 10_000) -> list[RunReport]:
+def drain(lake: Lake, device_logs: DataFrame, cfg: RunConfig, max_passes: int = 10_000,
+          app_rows_stored: bool = False) -> list[RunReport]:
     """Import page after page, committing each, until nothing new is left.
 
     Stops after an empty page, a short page, or a pass whose mark did not
@@ -80,7 +83,7 @@ def drain(lake: Lake, device_logs: DataFrame, cfg: RunConfig, max_passes: int =
     reports: list[RunReport] = []
     previous_mark = None
     for _ in range(max_passes):
-        r = import_page(lake, device_logs, cfg)
+        r = import_page(lake, device_logs, cfg, app_rows_stored)
         reports.append(r)
         mark = r.extra["mark"]
         if r.total == 0 or cfg.page_size is None or r.total < cfg.page_size or mark == previous_mark:
