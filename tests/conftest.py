@@ -1,21 +1,13 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from support import TABLES
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ["device_logs", "punch_log", "export_cursors", "hr_outbox", "roster_pages", "timeline_docs",
-          "daily_tasks", "sales_mapping", "crm_pairs", "crm_mapping"]
-
-
-def data_path(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,17 +37,3 @@ def duck():
         return con
 
     return connect
-
-
-def normalise(rows):
-    out = []
-    for r in rows:
-        vals = []
-        for v in r:
-            if isinstance(v, float):
-                v = round(v, 5)
-            elif isinstance(v, list):
-                v = tuple(v)
-            vals.append(v)
-        out.append(tuple(vals))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))

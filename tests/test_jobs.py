@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_path, normalise
+from support import data_path, normalise
 from punchflow import schemas
 from punchflow.config import RunConfig
 from punchflow.operators.incremental import read_cursor

@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from conftest import data_path, normalise
+from support import data_path, normalise
 
 MODULES = ["sales", "crm", "device", "outbox", "roster", "timeline", "reports", "streams"]
 
