@@ -133,3 +133,22 @@ def timeline_coverage(requests: DataFrame, decoded_docs: DataFrame) -> DataFrame
                     F.coalesce("n_fetches", F.lit(0).cast("bigint")).alias("n_fetches"),
                     F.coalesce("n_accepted", F.lit(0).cast("bigint")).alias("n_accepted"),
                     "last_fetched_at"))
+
+
+def export_latency(punch_log: DataFrame, outbox: DataFrame, target_minutes: int = 17) -> DataFrame:
+    """Per export day: punches sent, and how long after the clock upload they reached HR.
+
+    Latency is the outbox ``created_at`` minus the punch's arrival at the
+    clock side; hand-entered punches (no arrival time) are counted but carry
+    no latency.  Repeated sends of an id count each send.
+    """
+    arrivals = punch_log.select(F.col("log_id").alias("_lid"), "source_created_date")
+    joined = outbox.select("id", "created_at").join(arrivals, F.col("id") == F.col("_lid"), "left_outer")
+    secs = (F.timestamp_diff("MICROSECOND", F.col("source_created_date"), F.col("created_at")) / 1_000_000.0)
+    return (joined.select(F.to_date("created_at").alias("export_day"), secs.alias("_s"))
+            .groupBy("export_day")
+            .agg(F.count(F.lit(1)).alias("n_sent"),
+                 F.count("_s").alias("n_with_arrival"),
+                 F.avg("_s").alias("avg_latency_seconds"),
+                 F.max("_s").alias("max_latency_seconds"),
+                 F.count_if(F.col("_s") > target_minutes * 60).alias("n_over_target")))

@@ -88,6 +88,15 @@ FROM req LEFT JOIN s ON s.request_erp_id = req.user_erp_id AND s.request_date =
 GROUP BY req.user_erp_id, req.request_date"""
 
 
+EXPORT_LATENCY_REPORT_SQL = """
+WITH j AS (SELECT CAST(o.created_at AS DATE) AS export_day,
+                  (epoch_us(o.created_at) - epoch_us(p.source_created_date)) / 1e6 AS s
+           FROM hr_outbox o LEFT JOIN punch_log p ON p.log_id = o.id)
+SELECT export_day, COUNT(*) AS n_sent, COUNT(s) AS n_with_arrival, AVG(s) AS avg_latency_seconds,
+       MAX(s) AS max_latency_seconds, COUNT(*) FILTER (WHERE s > 17 * 60) AS n_over_target
+FROM j GROUP BY export_day"""
+
+
 def distinct_mapping_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = tables(spark, tables_dir)
     return distinct_keys(src.sales_mapping, "sales_id", "sales").unionByName(
@@ -154,3 +163,9 @@ def roster_timeline_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = tables(spark, tables_dir)
     requests = R.request_list(active_roster(decode_roster(src.roster_pages)), RUN.lookback_dates())
     return R.timeline_coverage(requests, decode_timeline(src.timeline_docs))
+
+
+def export_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export day: punches sent to HR and their delay after the clock upload."""
+    src = tables(spark, tables_dir)
+    return R.export_latency(src.punch_log, src.hr_outbox)
