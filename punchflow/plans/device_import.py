@@ -47,11 +47,15 @@ def upsert_winners(lake: Lake, winners: DataFrame, job: str, bounded: bool = Fal
         return report
     days = [r["d"] for r in per_day]
     punch_log = lake.read("punch_log", keep_layout=True)
-    base = max_log_id(punch_log)
+    # Number against a provisional base, then reserve exactly that many ids.
+    provisional = 0
     touched = punch_log.where(F.col("log_day").isin(days)).drop("log_day")
-    kept, fresh = merge(touched, winners.drop("_n"), base, bounded)
-    merged = lake.stage(lake.with_layout("punch_log", kept.unionByName(fresh)), "merged")
-    n_fresh = merged.where(F.col("log_id") > F.lit(base)).count()
+    kept, fresh = merge(touched, winners.drop("_n"), provisional, bounded)
+    fresh = lake.stage(fresh, "fresh")
+    n_fresh = fresh.count()
+    base = lake.reserve_ids("punch_log.log_id", n_fresh, lambda: max_log_id(punch_log))
+    renumbered = fresh.withColumn("log_id", F.col("log_id") + F.lit(base - provisional))
+    merged = lake.stage(lake.with_layout("punch_log", kept.unionByName(renumbered)), "merged")
     lake.overwrite_partitions("punch_log", merged, staged=True)
     lake.clean_staging()
     report.skipped = report.total - n_fresh

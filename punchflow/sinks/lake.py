@@ -55,6 +55,7 @@ EXTRA_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("day_start_type", T.LongType()), T.StructField("punch_date", T.DateType()),
         T.StructField("user_erp_id", T.StringType()), T.StructField("first_in", schemas.TS),
         T.StructField("last_out", schemas.TS)]),
+    "sequences": T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.LongType())]),
     "timeline_rejects": T.StructType([
         T.StructField("fetch_id", T.LongType()), T.StructField("request_erp_id", T.StringType()),
         T.StructField("request_date", T.DateType()), T.StructField("http_status", T.IntegerType()),
@@ -171,6 +172,23 @@ class Lake:
         (self._writer(name, df, "overwrite").option("partitionOverwriteMode", "dynamic")
          .parquet(self.path(name)))
 
+    def reserve_ids(self, name: str, count: int, current_max) -> int:
+        """Reserve ``count`` new ids of sequence ``name``; returns the base (ids are base+1..base+count).
+
+        The reservation is written before the rows that use it, so a failure
+        in between leaves a gap, never a repeated id.  ``current_max`` (a
+        callable) is consulted only when the sequence has no row yet, e.g.
+        right after an initial load.
+        """
+        seqs = self.read("sequences")
+        row = seqs.where(F.col("name") == F.lit(name)).agg(F.max("value").alias("v")).first()
+        base = int(row["v"]) if row["v"] is not None else int(current_max())
+        if count > 0:
+            others = seqs.where(F.col("name") != F.lit(name))
+            mine = self.spark.createDataFrame([(name, base + count)], "name string, value bigint")
+            self.replace("sequences", others.unionByName(mine))
+        return base
+
     def clean_staging(self) -> None:
         """Remove the staging folders this run created (and nothing else)."""
         for path in self._staged:

@@ -168,3 +168,42 @@ def test_stream_outbox_restart_has_no_duplicates(spark):
     new = out.join(before, "id", "left_anti")
     assert new.count() == new.select("id").distinct().count() > 0
     shutil.rmtree(scratch)
+
+
+def test_stream_rollup_restart_keeps_state(spark):
+    from punchflow.operators.rollup import resolved_rollup
+    from punchflow.streaming import first_in_last_out
+
+    src = TableSet(spark, data_path(SF))
+    landing, scratch = _split(spark, src.path("daily_tasks"), 5, "punch_date")
+    lake = Lake.fresh(spark, "test-lake")
+    ck = lake.path("_checkpoints/rollup")
+    first = file_stream(spark, landing, schemas.DAILY_TASKS, 2)
+    first_in_last_out.start(lake, first, ck).awaitTermination()
+    again = file_stream(spark, landing, schemas.DAILY_TASKS, 2)
+    first_in_last_out.start(lake, again, ck).awaitTermination()
+    streamed = first_in_last_out.resolved(lake, src.sales_mapping)
+    batch = resolved_rollup(src.daily_tasks, src.sales_mapping)
+    assert _rows(streamed) == _rows(batch.select(*streamed.columns))
+    shutil.rmtree(scratch)
+
+
+def test_end_to_end_exports_exactly_the_new_eligible_punches(spark):
+    from punchflow.functions.ids import has_hr_prefix
+    from punchflow.plans import end_to_end
+
+    src = TableSet(spark, data_path("sf0.001"))
+    lake = _lake(spark, src, ["device_logs", "punch_log", "daily_tasks", "export_cursors", "hr_outbox"])
+    cursor = read_cursor(src.export_cursors)
+    appended, reports = end_to_end.run(lake, src.roster_pages, src.timeline_docs, src.sales_mapping,
+                                       src.crm_pairs, src.crm_mapping, RUN)
+    got = {r.id for r in appended.collect()}
+    sent_before = {r.id for r in src.hr_outbox.select("id").collect()}
+    eligible = {r.log_id for r in lake.read("punch_log").where(
+        (F.col("log_id") > cursor) & has_hr_prefix("user_id")).collect()}
+    assert got == eligible - sent_before
+    assert read_cursor(lake.read("export_cursors")) == max(eligible)
+    published = lake.read("device_logs").where(F.col("device_id").isNull() & F.col("log_type").isNull()
+                                               & (F.col("created_date") == F.lit(RUN.run_ts).cast("timestamp_ntz")))
+    assert published.count() > 0
+    assert [r.job for r in reports][:4] == ["roster", "timeline", "sales_rollup_yesterday", "crm_previous_day"]
