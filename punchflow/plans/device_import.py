@@ -10,8 +10,6 @@ back in as a literal that the shard scan can use.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,7 +112,3 @@ def catch_up(lake: Lake, device_logs: DataFrame, cfg: RunConfig, year: int, mont
     superseded = (key_user == F.col("_u")) & (key_time == F.col("_d")) & (F.col("_src") > F.col("device_log_id"))
     rows = candidates.join(newer, superseded, "left_anti")
     return upsert_device_rows(lake, rows, cfg, "device_import_catch_up")
-
-
-def month_of(d: dt.date) -> tuple[int, int]:
-    return d.year, d.month

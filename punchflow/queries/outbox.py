@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from punchflow.functions.ids import hr_code
 from punchflow.operators import incremental as I
-from punchflow.operators.outbox import committed_cursors, last_id, replayed_ids
+from punchflow.operators.outbox import last_id, replayed_ids
 from punchflow.operators.reports import outbox_gap_report as gap_report
 from punchflow.plans import hr_export as P
 from punchflow.queries import RUN, lake_with, tables

@@ -6,7 +6,6 @@ The stream checkpoints live in the run's lake, under ``_checkpoints``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from punchflow import schemas
 from punchflow.queries import RUN, lake_with, tables

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from punchflow.functions.times import parse_timeline_time, timeline_time_status
 from punchflow.plans import timeline_ingest as P
