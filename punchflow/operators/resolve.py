@@ -43,28 +43,34 @@ def min_code_per_key(mapping: DataFrame, key: str, code: str = "new_e_code",
 
 def resolve_ids(df: DataFrame, source_key: str, mapping: DataFrame, mapping_key: str,
                 code: str = "new_e_code", *, one_code_per_key: bool,
-                out_col: str = "employee_id", flag_col: str | None = "is_mapped") -> DataFrame:
+                out_col: str = "employee_id", flag_col: str | None = "is_mapped",
+                collation: str | None = None) -> DataFrame:
     """Label rows with their employee code, falling back to the raw id.
 
     one_code_per_key=True takes the smallest code per key, so repeated
     mapping rows never multiply rows (field-sales rule); False emits one row
-    per matching mapping row (engineer rule).
+    per matching mapping row (engineer rule).  Keys match exactly unless a
+    ``collation`` is given, e.g. ``UNICODE_CI`` to ignore case.
     """
     n_rows, n_null = mapping_guards(mapping, mapping_key)
+    if collation:
+        df = df.withColumn("_src_key", F.collate(F.col(source_key), collation))
+        mapping = mapping.withColumn(mapping_key, F.collate(F.col(mapping_key), collation))
+    key_col = "_src_key" if collation else source_key
     if one_code_per_key:
         right = min_code_per_key(mapping, mapping_key, code)
     else:
         right = mapping.where(F.col(mapping_key).isNotNull()).select(
             F.col(mapping_key).alias("_map_key"), F.col(code).alias("_map_code"))
     right = right.withColumn("_matched", F.lit(True))
-    joined = df.join(right, df[source_key] == right["_map_key"], "left_outer")
+    joined = df.join(right, df[key_col] == right["_map_key"], "left_outer")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     keep = matched | unmapped_condition(F.col(source_key), n_rows, n_null)
     out = (joined.where(keep)
            .withColumn(out_col, F.when(matched, F.col("_map_code")).otherwise(F.col(source_key))))
     if flag_col:
         out = out.withColumn(flag_col, matched)
-    return out.drop("_map_key", "_map_code", "_matched")
+    return out.drop("_map_key", "_map_code", "_matched", "_src_key")
 
 
 def mapped_only(df: DataFrame, source_key: str, mapping: DataFrame, mapping_key: str,

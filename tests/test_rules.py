@@ -167,3 +167,13 @@ def test_roster_active_filter(spark):
     assert emps.count() == 6
     assert emps.where(F.col("user_erp_id") == "").count() == 2
     assert sorted(r.user_erp_id for r in active_roster(emps).collect()) == [" ", "E1"]
+
+
+def test_case_insensitive_matching_on_request(spark):
+    src = spark.createDataFrame([("fs000001",), ("FS000002",)], "user_erp_id string")
+    mapping = spark.createDataFrame([("FS000001", "50001")], "sales_id string, new_e_code string")
+    exact = resolve_ids(src, "user_erp_id", mapping, "sales_id", one_code_per_key=True).collect()
+    assert sorted((r.user_erp_id, r.is_mapped) for r in exact) == [("FS000002", False), ("fs000001", False)]
+    ci = resolve_ids(src, "user_erp_id", mapping, "sales_id", one_code_per_key=True, collation="UNICODE_CI").collect()
+    got = sorted((r.user_erp_id, r.employee_id, r.is_mapped) for r in ci)
+    assert got == [("FS000002", "FS000002", False), ("fs000001", "50001", True)]
