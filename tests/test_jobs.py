@@ -207,3 +207,19 @@ def test_end_to_end_exports_exactly_the_new_eligible_punches(spark):
                                                & (F.col("created_date") == F.lit(RUN.run_ts).cast("timestamp_ntz")))
     assert published.count() > 0
     assert [r.job for r in reports][:4] == ["roster", "timeline", "sales_rollup_yesterday", "crm_previous_day"]
+
+
+def test_lookback_rewrite_is_repeatable_and_confined(spark):
+    from punchflow.plans import timeline_ingest
+
+    src = TableSet(spark, data_path(SF))
+    lake = _lake(spark, src, ["daily_tasks"])
+    days = RUN.lookback_dates()
+    older = _rows(lake.read("daily_tasks").where(~F.col("punch_date").isin(days)))
+    timeline_ingest.lookback(lake, src.timeline_docs, src.sales_mapping, RUN)
+    once = _rows(lake.read("daily_tasks"))
+    timeline_ingest.lookback(lake, src.timeline_docs, src.sales_mapping, RUN)
+    assert _rows(lake.read("daily_tasks")) == once
+    assert _rows(lake.read("daily_tasks").where(~F.col("punch_date").isin(days))) == older
+    rollup_days = {r.punch_date for r in lake.read("sales_rollup").select("punch_date").distinct().collect()}
+    assert rollup_days <= set(days) and rollup_days

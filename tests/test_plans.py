@@ -43,3 +43,27 @@ def test_page_is_a_bounded_top_n(spark):
 def test_mapping_joins_do_not_shuffle_the_large_side_twice(spark):
     plan = _plan(crm.crm_resolved_union(spark, data_path(SF)))
     assert plan.count("Scan parquet") == 2
+
+
+PURE = {
+    sales: ["in_out_candidates", "day_window_filter", "first_in_last_out_mapped", "first_in_last_out_unmapped",
+            "sales_resolved_union", "fill_pair_or_now", "fill_pair_or_drop", "sales_mapped_join",
+            "sales_unmapped_anti_join"],
+    crm: ["crm_mapped_join", "crm_unmapped_anti_join", "crm_resolved_union", "valid_pair_filter",
+          "parse_strict_time", "unpivot_punches", "relative_day", "existing_punch_anti_join"],
+    device: ["table_scan", "monthly_shard_scan", "canonical_projection", "top_n_by_id", "high_water_mark",
+             "incremental_page_scan", "cast_id_to_integer", "timezone_shift", "date_parts_month_start",
+             "punch_key_count"],
+    outbox: ["cursor_lookup", "id_prefix_filter", "truncate_user_id", "batch_last_id", "outbox_gap_report",
+             "outbox_replay_duplicates"],
+    reports: ["distinct_mapping_keys", "mapping_conflicts", "unmapped_source_ids", "daily_punch_summary",
+              "import_gap_report", "late_arrival_report", "approx_upload_delay_quantiles",
+              "approx_daily_active_employees", "run_counts", "roster_timeline_coverage", "export_latency_report"],
+}
+
+
+def test_no_python_in_pure_query_plans(spark):
+    for module, names in PURE.items():
+        for name in names:
+            plan = _plan(getattr(module, name)(spark, data_path("sf0.001")))
+            assert "Python" not in plan and "InPandas" not in plan, name
