@@ -34,10 +34,15 @@ def commit_cursor(lake: Lake, new_value: int | None, cfg: RunConfig) -> None:
     lake.replace("export_cursors", committed_cursors(cursors, new_value, cfg.run_ts, cfg.cursor_name))
 
 
-def export(lake: Lake, cfg: RunConfig, crash_before_commit: bool = False) -> tuple[DataFrame, RunReport]:
-    """One export run: read the cursor, append the backlog, commit the cursor."""
+def export(lake: Lake, cfg: RunConfig, crash_before_commit: bool = False,
+           punch_log: DataFrame | None = None) -> tuple[DataFrame, RunReport]:
+    """One export run: read the cursor, append the backlog, commit the cursor.
+
+    The punch log is only read; it defaults to the lake's own table.
+    """
     cursor = read_cursor(lake.read("export_cursors"), cfg.cursor_name)
-    eligible = backlog(lake.read("punch_log"), cursor, cfg.hr_prefixes)
+    source = punch_log if punch_log is not None else lake.read("punch_log")
+    eligible = backlog(source, cursor, cfg.hr_prefixes)
     appended = append_to_outbox(lake, eligible, cfg, above=cursor)
     stats = eligible.agg(F.max("log_id").alias("last"), F.count(F.lit(1)).alias("n")).first()
     report = RunReport(job="hr_export", total=int(stats["n"]), skipped=int(stats["n"]) - appended.count(),
@@ -48,7 +53,8 @@ def export(lake: Lake, cfg: RunConfig, crash_before_commit: bool = False) -> tup
     return appended, report
 
 
-def refill(lake: Lake, cfg: RunConfig) -> DataFrame:
+def refill(lake: Lake, cfg: RunConfig, punch_log: DataFrame | None = None) -> DataFrame:
     """Append every eligible punch the outbox lacks, whatever the cursor says."""
-    eligible = eligible_for_hr(lake.read("punch_log"), cfg.hr_prefixes)
+    source = punch_log if punch_log is not None else lake.read("punch_log")
+    eligible = eligible_for_hr(source, cfg.hr_prefixes)
     return append_to_outbox(lake, eligible, cfg, above=None)

@@ -86,23 +86,23 @@ def batch_last_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hr_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One export run; returns the rows appended to the outbox."""
     src = tables(spark, tables_dir)
-    lake = lake_with(spark, src, ["punch_log", "export_cursors", "hr_outbox"])
-    appended, _ = P.export(lake, RUN)
+    lake = lake_with(spark, src, ["export_cursors", "hr_outbox"])
+    appended, _ = P.export(lake, RUN, punch_log=src.punch_log)
     return appended
 
 
 def outbox_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refill: every eligible punch the outbox lacks, whatever the cursor."""
     src = tables(spark, tables_dir)
-    lake = lake_with(spark, src, ["punch_log", "hr_outbox"])
-    return P.refill(lake, RUN)
+    lake = lake_with(spark, src, ["hr_outbox"])
+    return P.refill(lake, RUN, punch_log=src.punch_log)
 
 
 def cursor_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cursor table after an export run commits."""
     src = tables(spark, tables_dir)
-    lake = lake_with(spark, src, ["punch_log", "export_cursors", "hr_outbox"])
-    P.export(lake, RUN)
+    lake = lake_with(spark, src, ["export_cursors", "hr_outbox"])
+    P.export(lake, RUN, punch_log=src.punch_log)
     return lake.read("export_cursors")
 
 
