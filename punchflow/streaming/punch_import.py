@@ -7,41 +7,33 @@ id seen so far, whatever order the rows arrived in; ``foreachBatch`` merges
 those winners into the punch log exactly like the batch import.  A replayed
 batch finds its rows already identical in the punch log and changes nothing.
 
-State holds one small row per key.  ``state_horizon`` (a watermark on the
-arrival time) bounds it for very long-running streams, at the price of no
-longer suppressing re-uploads that arrive later than the horizon.
+State holds one small row per key and is kept for the life of the
+checkpoint: the winner must be remembered for a re-upload arriving at any
+later time, so no watermark evicts it (a watermark would also drop rows
+arriving after it).  Large deployments use the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from punchflow.config import RunConfig
-from punchflow.operators.upsert import KEY, VALUE_COLUMNS, device_rows_to_punches
+from punchflow.operators.upsert import device_rows_to_punches, latest_per_key
 from punchflow.plans.device_import import upsert_winners
 from punchflow.sinks.lake import Lake
 from punchflow.streaming.common import run
 
 
-def winners_stream(device_stream: DataFrame, cfg: RunConfig, state_horizon: str | None = None) -> DataFrame:
-    rows = device_stream
-    if state_horizon:
-        rows = rows.withColumn("_arrival", F.col("created_date").cast("timestamp")).withWatermark(
-            "_arrival", state_horizon)
-    punches = device_rows_to_punches(rows, cfg.offset_minutes)
-    packed = F.struct(*[F.col(c) for c in VALUE_COLUMNS if c not in KEY], F.col("_source_id"))
-    return (punches.groupBy(*KEY).agg(F.max_by(packed, "_source_id").alias("_w"), F.count(F.lit(1)).alias("_n"))
-            .select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in VALUE_COLUMNS if c not in KEY],
-                    F.col("_w._source_id").alias("_source_id"), "_n")
-            .select(*VALUE_COLUMNS, "_source_id", "_n"))
+def winners_stream(device_stream: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Per touched key, the highest-source-id punch seen so far (update mode)."""
+    return latest_per_key(device_rows_to_punches(device_stream, cfg.offset_minutes))
 
 
 def start(lake: Lake, device_stream: DataFrame, cfg: RunConfig, checkpoint: str,
-          available_now: bool = True, state_horizon: str | None = None):
+          available_now: bool = True):
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_winners(lake, lake.stage(batch, f"stream-import-{batch_id}"), "stream_punch_import")
 
-    writer = winners_stream(device_stream, cfg, state_horizon).writeStream.outputMode("update").foreachBatch(
+    writer = winners_stream(device_stream, cfg).writeStream.outputMode("update").foreachBatch(
         merge_batch)
     return run(writer, checkpoint, available_now)
