@@ -85,6 +85,47 @@ FROM (SELECT s.request_erp_id AS user_erp_id, s.request_date AS punch_date,
       WHERE s.reason IS NULL AND s.request_date BETWEEN DATE '2026-06-08' AND DATE '2026-06-10')
 WHERE rn = 1"""
 
+_LOOKBACK_ROWS = f"""
+SELECT user_erp_id, punch_date, transaction_id, day_start_type, in_time, out_time, activity_type
+FROM (SELECT s.request_erp_id AS user_erp_id, s.request_date AS punch_date,
+             COALESCE(a.a.TransactionId, 0) AS transaction_id, COALESCE(a.a.DayStartType, 0) AS day_start_type,
+             {_TASK_VALUES},
+             ROW_NUMBER() OVER (PARTITION BY s.request_erp_id, s.request_date, COALESCE(a.a.TransactionId, 0)
+                                ORDER BY s.fetched_at DESC, s.fetch_id DESC) AS rn
+      FROM a JOIN s USING (fetch_id)
+      WHERE s.reason IS NULL AND s.request_date BETWEEN DATE '2026-06-08' AND DATE '2026-06-10')
+WHERE rn = 1"""
+
+# Look-back days after the rewrite: days with fetched rows take them, the
+# others keep their stored tasks; then the first-in / last-out rollup.
+SALES_ROLLUP_LOOKBACK_SQL = _DOCS + f""",
+nw AS ({_LOOKBACK_ROWS}),
+t AS (SELECT user_erp_id, punch_date, day_start_type, in_time, out_time, activity_type FROM daily_tasks
+      WHERE punch_date BETWEEN DATE '2026-06-08' AND DATE '2026-06-10'
+        AND punch_date NOT IN (SELECT punch_date FROM nw)
+      UNION ALL
+      SELECT user_erp_id, punch_date, day_start_type, in_time, out_time, activity_type FROM nw),
+c AS (SELECT *,
+        CASE WHEN activity_type = 'Day End (Normal)' THEN out_time
+             WHEN in_time > CAST(punch_date AS TIMESTAMP) THEN in_time
+             WHEN out_time > CAST(punch_date AS TIMESTAMP) THEN out_time END AS in_candidate,
+        CASE WHEN activity_type = 'Day Start' THEN in_time
+             WHEN out_time > CAST(punch_date AS TIMESTAMP) THEN out_time
+             WHEN in_time > CAST(punch_date AS TIMESTAMP) THEN in_time END AS out_candidate
+      FROM t),
+g AS (SELECT day_start_type, punch_date, user_erp_id, MIN(in_candidate) AS first_in, MAX(out_candidate) AS last_out
+      FROM c GROUP BY day_start_type, punch_date, user_erp_id),
+m AS (SELECT sales_id, MIN(new_e_code) AS code FROM sales_mapping WHERE sales_id IS NOT NULL GROUP BY sales_id),
+r AS (SELECT m.code AS employee_id, g.*, TRUE AS is_mapped FROM g JOIN m ON g.user_erp_id = m.sales_id
+      UNION ALL
+      SELECT g.user_erp_id AS employee_id, g.*, FALSE AS is_mapped FROM g
+      WHERE g.user_erp_id NOT IN (SELECT sales_id FROM sales_mapping))
+SELECT employee_id, user_erp_id, punch_date, day_start_type, first_in, last_out, is_mapped,
+       COALESCE(first_in, last_out, TIMESTAMP '2026-06-10 22:00:00') AS in_time,
+       COALESCE(last_out, first_in, TIMESTAMP '2026-06-10 22:00:00') AS out_time,
+       first_in IS NULL AND last_out IS NULL AS is_imputed
+FROM r"""
+
 PARSE_MULTI_FORMAT_TIME_SQL = _DOCS + f"""
 SELECT time_text,
        CASE WHEN contains(time_text, '0001-01-01T00:00:00') THEN 'missing'
@@ -112,6 +153,14 @@ def explode_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
         "in_time_text", "out_time_text", "activity_type")
 
 
+def sales_rollup_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales rollup of the look-back days, recomputed after their tasks are rebuilt."""
+    src = tables(spark, tables_dir)
+    lake = lake_with(spark, src, ["daily_tasks"])
+    P.lookback(lake, src.timeline_docs, src.sales_mapping, RUN)
+    return lake.read("sales_rollup").select(*lake.schema("sales_rollup").fieldNames())
+
+
 def parse_multi_format_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct activity time text: valid, missing or invalid, and its value."""
     texts = activity_time_texts(tables(spark, tables_dir).timeline_docs).distinct()
