@@ -14,6 +14,13 @@ folder of this run, and only then replaces the table or its partitions.  A
 failure while computing the new content therefore leaves the table as it
 was.  Without a transactional table format the final replace is not atomic
 across partitions; one writer per table is assumed.
+
+Tables that readers must never see half-written (the roster) are replaced by
+snapshot instead: each replace writes a new folder under ``_snapshots`` and
+then drops a ``_COMMITTED`` marker into it.  Readers take the newest folder
+with a marker, so they see the old snapshot or the new one, never a partial
+write.  Older snapshots stay where they are (readers ignore them); removing
+them is left to the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -34,6 +41,11 @@ PARTITIONS: dict[str, list[str]] = {
     "stream_rollup": ["punch_date"],
 }
 
+# Tables replaced by publishing a new committed snapshot folder.
+SNAPSHOT_TABLES = frozenset({"roster"})
+SNAPSHOT_DIR = "_snapshots"
+COMMITTED = "_COMMITTED"
+
 # Layout columns derived from the data, added on write and dropped on read.
 DERIVED: dict[str, dict[str, callable]] = {
     "punch_log": {"log_day": lambda: F.to_date("log_date")},
@@ -119,9 +131,24 @@ class Lake:
         return df.withColumns({c: f() for c, f in derived.items()}) if derived else df
 
     # -- reads ------------------------------------------------------------
+    def current_snapshot(self, name: str) -> str | None:
+        """Folder of the newest committed snapshot of ``name``, if any."""
+        root = f"{self.path(name)}/{SNAPSHOT_DIR}"
+        fs, p = self._fs(root)
+        if not fs.exists(p):
+            return None
+        folders = sorted((st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()), reverse=True)
+        for folder in folders:
+            if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{folder}/{COMMITTED}")):
+                return f"{root}/{folder}"
+        return None
+
     def read(self, name: str, keep_layout: bool = False) -> DataFrame:
         schema = self.schema(name)
-        if not self.exists(name):
+        snapshot = self.current_snapshot(name) if name in SNAPSHOT_TABLES else None
+        if snapshot is not None:
+            df = self.spark.read.schema(schema).parquet(snapshot)
+        elif not self.exists(name):
             df = self.spark.createDataFrame([], schema)
         else:
             df = self.spark.read.schema(schema).parquet(self.path(name))
@@ -159,9 +186,25 @@ class Lake:
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a whole table with ``df``, computed completely before the swap."""
+        if name in SNAPSHOT_TABLES:
+            self._publish_snapshot(name, df)
+            return
         staged = self.stage(self.with_layout(name, df), name)
         self._writer(name, staged, "overwrite").parquet(self.path(name))
 
+    def _publish_snapshot(self, name: str, df: DataFrame) -> None:
+        """Write ``df`` to a new snapshot folder, then mark it committed.
+
+        The folder is new, so the write never reads or touches the snapshot
+        readers are using; the marker makes the new one visible at once.
+        """
+        current = self.current_snapshot(name)
+        number = int(current.rsplit("/", 1)[1].split("-", 1)[0]) + 1 if current else 1
+        folder = f"{self.path(name)}/{SNAPSHOT_DIR}/{number:012d}-{self.run_id}"
+        self._writer(name, df, "errorifexists").parquet(folder)
+        fs, marker = self._fs(f"{folder}/{COMMITTED}")
+        fs.create(marker, False).close()
+
     def overwrite_partitions(self, name: str, df: DataFrame, staged: bool = False) -> None:
         """Rewrite only the partitions present in ``df`` (dynamic overwrite).
 

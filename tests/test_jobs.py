@@ -116,6 +116,31 @@ def test_roster_decode_failure_keeps_previous_roster(spark):
     assert _rows(lake.read("roster")) == good
 
 
+def test_roster_replace_publishes_whole_snapshots(spark):
+    src = TableSet(spark, data_path(SF))
+    lake = Lake.fresh(spark, "test-lake")
+    # Made-up earlier roster row that the refresh must hide.
+    schema = lake.schema("roster")
+    values = {"user_erp_id": "OLD1", "user_status": "Active", "created_at": dt.datetime(2026, 1, 1)}
+    old = spark.createDataFrame([tuple(values.get(f) for f in schema.fieldNames())], schema)
+    lake.load("roster", old)
+    roster_refresh.refresh(lake, src.roster_pages, RUN)
+    first_folder = lake.current_snapshot("roster")
+    after_one = _rows(lake.read("roster"))
+    assert after_one and all(r[0] != "OLD1" for r in after_one)
+    # A snapshot that never got its commit marker, as after a crash mid-write, stays invisible.
+    spark.createDataFrame([], lake.schema("roster")).write.parquet(
+        f"{lake.path('roster')}/_snapshots/999999999999-unfinished")
+    assert lake.current_snapshot("roster") == first_folder
+    assert _rows(lake.read("roster")) == after_one
+    roster_refresh.refresh(lake, src.roster_pages, RUN)
+    second_folder = lake.current_snapshot("roster")
+    assert second_folder != first_folder
+    assert _rows(lake.read("roster")) == after_one
+    # The snapshot readers held before the second refresh is untouched.
+    assert _rows(spark.read.schema(lake.schema("roster")).parquet(first_folder)) == after_one
+
+
 def test_publish_punches_twice_inserts_nothing_more(spark):
     src = TableSet(spark, data_path(SF))
     lake = _lake(spark, src, ["device_logs"])
