@@ -50,7 +50,12 @@ def start(lake: Lake, device_stream: DataFrame, landed: Callable[[], DataFrame],
     ``landed`` returns the landed device table, re-listed for every batch.
     """
     def dedup_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = drop_reuploads(batch, landed(), horizon)
-        kept.write.mode("overwrite").parquet(f"{lake.path(out_table)}/batch={batch_id}")
+        # The batch is read twice (its oldest arrival, then the anti join); keep it once.
+        batch = batch.persist()
+        try:
+            kept = drop_reuploads(batch, landed(), horizon)
+            kept.write.mode("overwrite").parquet(f"{lake.path(out_table)}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     return run(device_stream.writeStream.foreachBatch(dedup_batch), checkpoint, available_now)
