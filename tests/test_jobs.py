@@ -243,8 +243,10 @@ def test_lookback_rewrite_is_repeatable_and_confined(spark):
     older = _rows(lake.read("daily_tasks").where(~F.col("punch_date").isin(days)))
     timeline_ingest.lookback(lake, src.timeline_docs, src.sales_mapping, RUN)
     once = _rows(lake.read("daily_tasks"))
+    rollup_once = _rows(lake.read("sales_rollup"))
     timeline_ingest.lookback(lake, src.timeline_docs, src.sales_mapping, RUN)
     assert _rows(lake.read("daily_tasks")) == once
+    assert _rows(lake.read("sales_rollup")) == rollup_once
     assert _rows(lake.read("daily_tasks").where(~F.col("punch_date").isin(days))) == older
     rollup_days = {r.punch_date for r in lake.read("sales_rollup").select("punch_date").distinct().collect()}
     assert rollup_days <= set(days) and rollup_days
