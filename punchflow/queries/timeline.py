@@ -158,7 +158,7 @@ def sales_rollup_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = tables(spark, tables_dir)
     lake = lake_with(spark, src, ["daily_tasks"])
     P.lookback(lake, src.timeline_docs, src.sales_mapping, RUN)
-    return lake.read("sales_rollup").select(*lake.schema("sales_rollup").fieldNames())
+    return lake.read("sales_rollup")
 
 
 def parse_multi_format_time(spark: SparkSession, tables_dir: str) -> DataFrame:

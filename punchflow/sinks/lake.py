@@ -155,7 +155,8 @@ class Lake:
         if not keep_layout:
             drop = [c for c in DERIVED.get(name, {})]
             df = df.drop(*drop)
-        return df
+        # Parquet puts partition columns last; give them back their declared place.
+        return df.select(*[c for c in schema.fieldNames() if c in df.columns])
 
     # -- writes -----------------------------------------------------------
     def _writer(self, name: str, df: DataFrame, mode: str):
