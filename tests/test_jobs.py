@@ -141,6 +141,13 @@ def test_roster_replace_publishes_whole_snapshots(spark):
     assert _rows(spark.read.schema(lake.schema("roster")).parquet(first_folder)) == after_one
 
 
+def test_lake_read_keeps_declared_column_order(spark):
+    src = TableSet(spark, data_path("sf0.001"))
+    lake = _lake(spark, src, ["daily_tasks"])
+    # punch_date is a partition column declared mid-schema; Parquet alone would put it last.
+    assert lake.read("daily_tasks").columns == lake.schema("daily_tasks").fieldNames()
+
+
 def test_publish_punches_twice_inserts_nothing_more(spark):
     src = TableSet(spark, data_path(SF))
     lake = _lake(spark, src, ["device_logs"])
