@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchflow.llm import language_id, quality_votes, secret_scan, simhash
+from punchflow.llm import (language_id, mixing, quality_rules, quality_votes, secret_scan, simhash, url_filter,
+                           warc_bundles)
+from punchflow.llm.columns import words_of
+
+#: Hosts and path starts that pages are blocked or allowed by.
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +58,33 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     space = quality_votes.learn_quality(documents, labels.where(~held_out))
     return quality_votes.score_quality(documents, space).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts, and whether the fixed and the adaptive quality rules keep it."""
+    measures = quality_rules.measured(_table(spark, tables_dir, "documents")).select(
+        F.col("row.doc_id").alias("doc_id"), "lang", "source", "counts").checkpoint()
+    verdicts = quality_rules.judged(measures, quality_rules.fences(measures))
+    return verdicts.select("doc_id", *(f"counts.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                                                      "n_repeat_words")), "base_failed", "kept")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page is blocked or allowed, by the URL rules or through its aliases."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filter.judge_pages(_table(spark, tables_dir, "pages"), rules)
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record, read back from the archives that hold them."""
+    index, folder = warc_bundles.archive(_table(spark, tables_dir, "pages"))
+    return warc_bundles.read_records(index, folder, payloads=False).drop("payload")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix takes of every document, beside its source's size and target."""
+    sized, plan, sizes, targets = mixing.sources_mixed(_table(spark, tables_dir, "documents"), F.size(words_of(F.col("text"))))
+    sources = spark.createDataFrame([([name], sizes[name], targets[name]) for name in sizes],
+                                    "members array<string>, source_size long, target double")
+    return mixing.with_copies(sized, plan).join(sources, "members").select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
