@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: The white space that separates words: the space and the control characters tab to carriage return.
-WHITE_SPACE = " \t\n\x0b\x0c\r"
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Bytes of text handled at once by the array code; bounds a task's memory whatever the Arrow batch size.
 BLOCK_BYTES = 1 << 20
 
@@ -21,8 +21,7 @@ def text_of(column: Column) -> Column:
 
 def words_of(column: Column) -> Column:
     """The words of a text in order: its longest runs without white space; null has none."""
-    spaced = F.translate(text_of(column), WHITE_SPACE, " " * len(WHITE_SPACE))
-    return F.filter(F.split(spaced, " "), lambda word: word != "")
+    return F.filter(F.split(text_of(column), WHITE_SPACE), lambda word: word != "")
 
 
 def encoded(column: pa.Array) -> list[bytes]:

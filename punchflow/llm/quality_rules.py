@@ -16,9 +16,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punchflow.llm.columns import WHITE_SPACE, text_of, words_of
+from punchflow.llm.columns import text_of, words_of
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
+WORD = r"[^\x20\x09-\x0D]"
 WINDOW_WORDS = 5
 #: Fixed lower limits: fewer words, or more per cent of words in repeated windows, always fail.
 LEAST_WORDS = 10
@@ -38,14 +39,11 @@ def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
-
-
 def _repeated(words: Column) -> Column:
     """How many words lie in windows of 5 words that occur more than once."""
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1)),
-                          lambda at: F.xxhash64(F.slice(words, at, WINDOW_WORDS)))
+    def windows(hashes: Column) -> Column:
+        each = F.transform(hashes, lambda h, i: F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, WINDOW_WORDS))))
+        return F.slice(each, F.lit(1), F.size(hashes) - (WINDOW_WORDS - 1))
 
     def covered(places: Column) -> Column:
         steps = F.transform(places, lambda at, i: F.least(F.coalesce(F.get(places, i + 1) - at, F.lit(WINDOW_WORDS)),
@@ -61,7 +59,8 @@ def _repeated(words: Column) -> Column:
         placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(_bound(placed, twice))
 
-    return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(_bound(windows, count))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(_bound(_bound(hashes, windows), count))
 
 
 def counts(text: Column) -> Column:
@@ -72,11 +71,11 @@ def counts(text: Column) -> Column:
     that occur twice or more in the text.
     """
     def of(text: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: _without(line, WHITE_SPACE) != "")
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         return _bound(words_of(text), lambda words: _bound(lines, lambda lines: F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.length(_without(text, WHITE_SPACE)).cast("long").alias("word_chars"),
-            (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long").alias("n_symbols"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             F.size(lines).cast("long").alias("n_lines"),
             _repeated(words).cast("long").alias("n_repeat_words"))))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchflow.llm import (language_id, mixing, quality_rules, quality_votes, secret_scan, simhash, url_filter,
-                           warc_bundles)
+from punchflow.llm import (decontamination, language_id, mixing, quality_rules, quality_votes, secret_scan, simhash,
+                           token_files, url_filter, warc_bundles)
 from punchflow.llm.columns import words_of
 
 #: Hosts and path starts that pages are blocked or allowed by.
@@ -22,6 +24,11 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def tokenizer_path() -> str:
+    """The byte-level tokenizer's definition in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by 3-word shingles and at most 3 differing bits."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
@@ -60,6 +67,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the item and how much of it they have."""
+    return decontamination.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's token ids stand in the token files, how many they are, and their checksum."""
+    tokens = token_files.tokenized(_table(spark, tables_dir, "documents"), tokenizer_path())
+    return tokens.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's counts, and whether the fixed and the adaptive quality rules keep it."""
     measures = quality_rules.measured(_table(spark, tables_dir, "documents")).select(
