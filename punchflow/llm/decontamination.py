@@ -27,8 +27,9 @@ from punchflow.llm.word_terms import TERM_BITS, word_terms
 TERMS = 1 << TERM_BITS
 WINDOW, STEP = 12, 4
 DIMENSIONS, SPARE_DIMENSIONS = 64, 10
-#: Shares of a window's weight on known words, of latent cosine, and of words shared with the item.
-LEAST_KNOWN, LEAST_COSINE, LEAST_SHARED = 0.8, 0.7, 0.6
+#: The least cosine in the latent space, and the least share of a window's squared
+#: weights on words that any item has (which bounds its cosine), and that the found item has.
+LEAST_COSINE, LEAST_KNOWN, LEAST_SHARED = 0.7, 0.65, 0.65
 #: Shares of an item's words that a copy holds in order, and a paraphrase that also has the answer.
 COPY, PARAPHRASE = 0.8, 0.6
 ANSWER_WORDS = 5
@@ -139,6 +140,9 @@ class Benchmark:
         self.known[[term for item in self.items for term in item]] = True
         self.pairs = np.unique([place << TERM_BITS | term for place, item in enumerate(self.items) for term in item])
         # One more term, which weighs nothing, fills windows at a text's end.
+        self.energy = np.r_[self.weights ** 2, np.float32(0)]
+        self.least = np.full(len(self.items), np.inf)
+        np.minimum.at(self.least, self.owner, [self.energy[np.unique(p)].sum() for _, p in passages])
         self.weighted = np.vstack([self.axes * self.weights[:, None], np.zeros((1, DIMENSIONS), np.float32)])
 
     def candidates(self, terms: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int]]:
@@ -150,7 +154,7 @@ class Benchmark:
         end = np.minimum(first + WINDOW, starts[text + 1])
         energy = self.weights[terms].astype(np.float64) ** 2
         whole, known = (np.r_[0, np.cumsum(e)] for e in (energy, energy * self.known[terms]))
-        near = known[end] - known[first] >= LEAST_KNOWN ** 2 * (whole[end] - whole[first])
+        near = known[end] - known[first] >= LEAST_KNOWN * (whole[end] - whole[first])
         text, first, end = text[near], first[near], end[near]
         found = []
         for at in range(0, len(text), 2048):
@@ -160,10 +164,13 @@ class Benchmark:
             rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
             window, passage = np.nonzero(rows @ self.vectors.T >= LEAST_COSINE)
             window, owner = np.unique(np.column_stack([window, self.owner[passage]]), axis=0).T
-            keys = owner[:, None] << TERM_BITS | words[window]
+            once = np.sort(words[window], axis=1)
+            once[:, 1:][once[:, 1:] == once[:, :-1]] = TERMS  # a window that repeats a word has less to share
+            keys = owner[:, None] << TERM_BITS | once
             place = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            shared = ((self.pairs[place] == keys) & (words[window] < TERMS)).sum(axis=1)
-            close = shared >= LEAST_SHARED * (words[window] < TERMS).sum(axis=1)
+            energy = self.energy[once]
+            shared = (energy * (self.pairs[place] == keys)).sum(axis=1)
+            close = shared >= LEAST_SHARED * np.maximum(energy.sum(axis=1), self.least[owner])
             found += zip(text[at + window[close]].tolist(), owner[close].tolist(), first[at + window[close]].tolist())
         return found
 
