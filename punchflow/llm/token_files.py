@@ -15,7 +15,9 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +34,18 @@ MARK = b"PFR1"
 #: Stands for a null doc_id.
 NO_ID = -(1 << 63)
 #: Pieces of text whose ids a task remembers, and ids it decodes at once.
-MEMORY_PIECES = 200_000
+MEMORY_PIECES = 800_000
 READ_BLOCKS = 256
 MANIFEST = "file string, first long, documents long, tokens long"
 TOKENS = "doc_id long, start long, ids binary"
 
-#: Pieces that a byte-level tokenizer treats on their own: they end before a space that a visible character follows.
-PIECES = re.compile(r"(?s:.)[^ ]*(?: (?!\S)[^ ]*)*")
+#: Pieces that a byte-level tokenizer treats on their own: a run of letters and digits
+#: with the white space before it, or what lies between two of these.
+FINE_PIECES = re.compile(r"\s?[^\W_]+|(?:\s(?![^\W_])|[^\w\s]|_)+")
+#: The same for texts with characters that may join a word to its neighbours: pieces end
+#: before a space that a visible character follows.
+COARSE_PIECES = re.compile(r"(?s:.)[^ ]*(?: (?!\S)[^ ]*)*")
+JOINING = "'\x1c\x1d\x1e\x1f"
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -57,10 +64,20 @@ def unpack(data: bytes) -> np.ndarray:
     """The ids of one block."""
     low, width, size, exceptions = HEAD.unpack_from(data)
     packed = -(-size * width // 8)
-    bits = np.unpackbits(np.frombuffer(data, np.uint8, packed, HEAD.size), count=size * width, bitorder="little").reshape(size, width)
-    values = np.zeros((size, 4), np.uint8)
-    values[:, :-(-width // 8)] = np.packbits(bits, axis=1, bitorder="little")
-    ids = values.view("<u4").ravel()
+    groups = -(-size // 8)
+    # Eight values fill a whole number of bytes, so each place in a group has its own fixed bytes.
+    rows = np.zeros((groups, width + 5), np.uint64)
+    whole = np.zeros(groups * width, np.uint8)
+    whole[:packed] = np.frombuffer(data, np.uint8, packed, HEAD.size)
+    rows[:, :width] = whole.reshape(groups, width)
+    ids = np.empty((groups, 8), "<u4")
+    for place in range(8):
+        byte, shift = divmod(place * width, 8)
+        value = rows[:, byte].copy()
+        for more in range(1, -(-(shift + width) // 8)):
+            value |= rows[:, byte + more] << np.uint64(8 * more)
+        ids[:, place] = value >> np.uint64(shift) & np.uint64((1 << width) - 1)
+    ids = ids.ravel()[:size]
     places = np.frombuffer(data, "<u2", exceptions, HEAD.size + packed)
     ids[places] |= np.frombuffer(data, "<u4", exceptions, HEAD.size + packed + 2 * exceptions) << np.uint32(width)
     return ids + np.uint32(low)
@@ -116,6 +133,12 @@ def read_documents(file) -> Iterator[tuple[int | None, np.ndarray]]:
         held, waiting = [ids[size:]], len(ids) - size
 
 
+@cache
+def encoder(definition: str) -> Encoder:
+    """The encoder of a Python worker, which keeps its memory from task to task."""
+    return Encoder(definition)
+
+
 class Encoder:
     """Encodes whole texts with a tokenizer, remembering the ids of frequent pieces.
 
@@ -127,17 +150,19 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         before = re.sub(r"\s", "", str(self.tokenizer.pre_tokenizer))
         added = self.tokenizer.get_added_tokens_decoder().values()
+        self.joining = [*JOINING, *(token.content for token in added)]
         self.by_piece = (self.tokenizer.normalizer is None and before.startswith("ByteLevel(add_prefix_space=False")
                          and not any(token.lstrip or token.rstrip or " " in token.content for token in added))
         self.memory: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        pieces = PIECES.findall(text) if self.by_piece else [text]
+        split = COARSE_PIECES if any(map(text.__contains__, self.joining)) else FINE_PIECES
+        pieces = split.findall(text) if self.by_piece else [text]
         if len(self.memory) > MEMORY_PIECES:
             self.memory.clear()
-        new = [piece for piece in set(pieces) if piece not in self.memory]
+        new = list(set(pieces).difference(self.memory))
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.memory[piece] = np.array(found.ids, "<u4").tobytes()
+            self.memory[piece] = array("I", found.ids).tobytes()
         ids = b"".join(map(self.memory.__getitem__, pieces))
         if not self.by_piece:
             self.memory.clear()
@@ -156,14 +181,14 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, text: str =
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
-        encoder, files = Encoder(definition.value), opened(folder)
+        encode, files = encoder(definition.value).encode, opened(folder)
         end, name, writer, tokens = np.array([end_id], "<u4"), new_name(".tokens"), None, 0
         for batch in batches:
             if writer is None and batch.num_rows:
                 out = files[0].open_output_stream(f"{files[1]}/{name}", compression=None)
                 writer = TokenWriter(out)
             for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.concatenate([encoder.encode(value.as_py() or ""), end])
+                ids = np.concatenate([encode(value.as_py() or ""), end])
                 writer.add(doc_id, ids)
                 tokens += len(ids)
         if writer:
