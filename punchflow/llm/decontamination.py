@@ -69,7 +69,7 @@ def _rows(passages: list[np.ndarray], weights: np.ndarray, axes: np.ndarray) ->
     return np.array([weights[p] @ axes[p] / max(np.linalg.norm(weights[p]), 1e-9) for p in passages]).reshape(-1, axes.shape[1])
 
 
-def latent_axes(items: DataFrame, weights: np.ndarray, rounds: int = 3, seed: int = 11) -> np.ndarray:
+def latent_axes(items: DataFrame, weights: np.ndarray, rounds: int = 2, seed: int = 11) -> np.ndarray:
     """The leading right singular vectors of the items' passages, times the term weights.
 
     ``items`` has ``terms``, an item's words as numbers.  Each round multiplies the
@@ -93,13 +93,19 @@ def latent_axes(items: DataFrame, weights: np.ndarray, rounds: int = 3, seed: in
 
         sums = items.select("terms").mapInArrow(partial, "cell long, value double").groupBy("cell").agg(
             F.sum("value").alias("value")).toPandas()  # bounded by the hashed terms times the dimensions
-        product = np.zeros(TERMS * size)
+        product = np.zeros(TERMS * size, np.float32)
         product[sums["cell"].to_numpy(np.int64)] = sums["value"]
         return product.reshape(TERMS, size)
 
+    def orthogonal(product: np.ndarray) -> np.ndarray:
+        used = product.any(axis=1)
+        axes = np.zeros((TERMS, min(size, max(used.sum(), 1))), np.float32)
+        axes[used] = np.linalg.qr(product[used])[0]
+        return np.pad(axes, ((0, 0), (0, size - axes.shape[1])))
+
     axes = np.random.default_rng(seed).standard_normal((TERMS, size), np.float32)
     for _ in range(rounds):
-        axes = np.linalg.qr(multiplied(axes))[0].astype(np.float32)
+        axes = orthogonal(multiplied(axes))
     strength, turn = np.linalg.eigh(axes.T @ multiplied(axes))
     return (axes @ turn[:, np.argsort(-strength)[:DIMENSIONS]]).astype(np.float32)
 
@@ -129,21 +135,23 @@ class Benchmark:
     items: list[list[int]]
     answers: list[list[int]]
     weights: np.ndarray
-    axes: np.ndarray
+    axes: np.ndarray | None
 
     def __post_init__(self) -> None:
         passages = [(place, p) for place, item in enumerate(self.items) for p in _passages(np.array(item, np.int64))]
         self.owner = np.array([place for place, _ in passages])
         vectors = _rows([p for _, p in passages], self.weights, self.axes)
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        self.known = np.zeros(TERMS + 1, bool)
-        self.known[[term for item in self.items for term in item]] = True
+        known = np.unique([term for item in self.items for term in item])
+        # Row 0 of the weighted axes is zero: for words that no item has, and beyond a text's end.
+        self.row = np.zeros(TERMS + 1, np.int32)
+        self.row[known] = np.arange(1, len(known) + 1)
+        self.weighted = np.vstack([np.zeros((1, DIMENSIONS), np.float32), self.axes[known] * self.weights[known, None]])
+        self.axes = None
         self.pairs = np.unique([place << TERM_BITS | term for place, item in enumerate(self.items) for term in item])
-        # One more term, which weighs nothing, fills windows at a text's end.
         self.energy = np.r_[self.weights ** 2, np.float32(0)]
         self.least = np.full(len(self.items), np.inf)
         np.minimum.at(self.least, self.owner, [self.energy[np.unique(p)].sum() for _, p in passages])
-        self.weighted = np.vstack([self.axes * self.weights[:, None], np.zeros((1, DIMENSIONS), np.float32)])
 
     def candidates(self, terms: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int]]:
         """``(text, item's place, window's start)`` of windows close to one of an item's passages."""
@@ -153,14 +161,14 @@ class Benchmark:
         first = starts[text] + STEP * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
         end = np.minimum(first + WINDOW, starts[text + 1])
         energy = self.weights[terms].astype(np.float64) ** 2
-        whole, known = (np.r_[0, np.cumsum(e)] for e in (energy, energy * self.known[terms]))
+        whole, known = (np.r_[0, np.cumsum(e)] for e in (energy, energy * (self.row[terms] > 0)))
         near = known[end] - known[first] >= LEAST_KNOWN * (whole[end] - whole[first])
         text, first, end = text[near], first[near], end[near]
         found = []
         for at in range(0, len(text), 2048):
             place = first[at:at + 2048, None] + np.arange(WINDOW)
             words = np.where(place < end[at:at + 2048, None], terms[np.minimum(place, len(terms) - 1)], TERMS)
-            rows = self.weighted[words].sum(axis=1)
+            rows = self.weighted[self.row[words]].sum(axis=1)
             rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
             window, passage = np.nonzero(rows @ self.vectors.T >= LEAST_COSINE)
             window, owner = np.unique(np.column_stack([window, self.owner[passage]]), axis=0).T
@@ -199,7 +207,6 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text",
     fewer than ``LEAST_WORDS`` words are not looked for.  Rows may repeat.
     """
     session = documents.sparkSession
-    weights = term_weights(documents, text)
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,14 +219,19 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text",
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower(text_of(F.col(text))).alias("text"),
                              F.lower(text_of(F.col(answer) if answer else F.lit(""))).alias("answer")).mapInArrow(
         numbered, "item_id long, terms array<int>, answer array<int>").where(F.size("terms") >= LEAST_WORDS).distinct().checkpoint()
-    axes = latent_axes(items, weights)
+    found = session.createDataFrame([], FOUND)
     parts = -(-items.count() // ITEMS_AT_ONCE)
-    results = [session.createDataFrame([], FOUND)]
+    if not parts:
+        return found
+    weights = term_weights(documents, text)
+    axes = latent_axes(items, weights)
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("terms"), F.lit(parts)) == part).orderBy("item_id", "terms").collect()
+        if not rows:
+            continue
         searched = session.sparkContext.broadcast(Benchmark(
             [r["item_id"] for r in rows], [r["terms"] for r in rows],
-            [r["answer"] or r["terms"][-ANSWER_WORDS:] for r in rows], weights, axes)) if rows else None
+            [r["answer"] or r["terms"][-ANSWER_WORDS:] for r in rows], weights, axes))
 
         def search(batches: Iterator[pa.RecordBatch], searched=searched) -> Iterator[pa.RecordBatch]:
             known = searched.value
@@ -232,12 +244,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text",
                     yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
                                                      names=["doc_id", "item_id", "share", "kind"])
 
-        if searched:
-            results.append(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(text_of(F.col(text))).alias("text")
-                                            ).mapInArrow(search, FOUND))
-    found = results[0]
-    for more in results[1:]:
-        found = found.unionByName(more)
+        lower = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(text_of(F.col(text))).alias("text"))
+        found = found.unionByName(lower.mapInArrow(search, FOUND))
     return found
 
 
