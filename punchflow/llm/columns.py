@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The white space that separates words: the space and the control characters tab to carriage return.
@@ -13,6 +13,15 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Bytes of text handled at once by the array code; bounds a task's memory whatever the Arrow batch size.
 BLOCK_BYTES = 1 << 20
 
+#: Rows that a join may broadcast: with a few short columns they take some tens of megabytes.
+BROADCAST_ROWS = 200_000
+
+
+def counted_for_join(rows: DataFrame) -> DataFrame:
+    """The rows, written once and counted: few are broadcast, so that the texts beside them stay where they are."""
+    kept = rows.checkpoint()
+    return F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept
+
 
 def text_of(column: Column) -> Column:
     """The text, empty where it is null."""

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchflow.llm.columns import encoded, text_of
+from punchflow.llm.columns import counted_for_join, encoded, text_of
 from punchflow.llm.word_terms import TERM_BITS, word_terms
 
 TERMS = 1 << TERM_BITS
@@ -93,6 +93,7 @@ def latent_axes(items: DataFrame, weights: np.ndarray, rounds: int = 2, seed: in
 
         sums = items.select("terms").mapInArrow(partial, "cell long, value double").groupBy("cell").agg(
             F.sum("value").alias("value")).toPandas()  # bounded by the hashed terms times the dimensions
+        shared.destroy()
         product = np.zeros(TERMS * size, np.float32)
         product[sums["cell"].to_numpy(np.int64)] = sums["value"]
         return product.reshape(TERMS, size)
@@ -251,5 +252,5 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text",
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, columns unchanged."""
-    held = contaminated(documents, benchmark).select(F.col("doc_id").alias("_held")).distinct()
+    held = counted_for_join(contaminated(documents, benchmark).select(F.col("doc_id").alias("_held")).distinct())
     return documents.join(held, documents["doc_id"] == held["_held"], "left_anti")

@@ -19,6 +19,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from punchflow.llm.columns import counted_for_join
+
 MOST_COPIES = 3
 BUCKET_BITS = 12
 #: Words below which a flow counts as nothing.
@@ -135,8 +137,8 @@ def plan_mix(sized: DataFrame, targets: Mapping[Source, float]) -> DataFrame:
     upto = Window.partitionBy("members").orderBy("order")
     last = inside.withColumn("upto", F.sum("size").over(upto)).where("upto - size / 2 <= open").groupBy("members").agg(
         F.max("order").alias("last"))
-    return plans.join(cuts, "members", "left").join(last, "members", "left").select(
-        "members", F.col("copies").alias("whole"), "cut", "last")
+    return counted_for_join(plans.join(cuts, "members", "left").join(last, "members", "left").select(
+        "members", F.col("copies").alias("whole"), "cut", "last"))
 
 
 def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punchflow.llm.columns import text_of, words_of
+from punchflow.llm.columns import counted_for_join, text_of, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 WORD = r"[^\x20\x09-\x0D]"
@@ -84,23 +84,21 @@ def counts(text: Column) -> Column:
 
 
 def measured(documents: DataFrame, text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:
-    """``row, lang, source, counts``: each document whole in ``row``, so that no column name can clash."""
-    return documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row"), F.col(language).alias("lang"),
-                            F.col(source).alias("source"), counts(F.col(text)).alias("counts"))
+    """``doc_id, lang, source, counts`` of each document."""
+    return documents.select("doc_id", F.col(language).alias("lang"), F.col(source).alias("source"), counts(F.col(text)).alias("counts"))
 
 
 def fences(measures: DataFrame, reach: float = 3.0, least_documents: int = 100) -> DataFrame:
-    """``lang, source, fence_<ratio>``: the highest ratio that passes in each language and source.
+    """``of_lang, of_source, fence_<ratio>``: the highest ratio that passes in each language and source.
 
     ``reach`` is the fence's distance from the third quartile, in distances of the
     quartiles.  Sources with fewer than ``least_documents`` take their language's
     fence.  Null names are a group.
     """
-    ratios = {name: ratio(F.col("counts")) for name, ratio in RATIOS.items()}
-    by_source = measures.where("counts.n_words > 0").groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(ratio).alias(name) for name, ratio in ratios.items()))
+    by_source = measures.groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(ratio(F.col("counts"))).alias(name) for name, ratio in RATIOS.items()))
     by_language = by_source.groupBy(F.col("lang").alias("of_lang")).agg(
-        *(F.kll_merge_agg_double(name).alias(f"lang_{name}") for name in ratios))
+        *(F.kll_merge_agg_double(name).alias(f"lang_{name}") for name in RATIOS))
     both = by_source.join(by_language, F.col("lang").eqNullSafe(F.col("of_lang")))
 
     def fence(name: str) -> Column:
@@ -108,19 +106,28 @@ def fences(measures: DataFrame, reach: float = 3.0, least_documents: int = 100)
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
         return (high + reach * F.greatest(high - low, F.lit(LEAST_SPREAD[name]))).alias(f"fence_{name}")
 
-    return both.select("lang", "source", *map(fence, ratios))
+    return counted_for_join(both.select("of_lang", F.col("source").alias("of_source"), *map(fence, RATIOS)))
+
+
+def _same_group(language: Column, source: Column) -> Column:
+    return language.eqNullSafe(F.col("of_lang")) & source.eqNullSafe(F.col("of_source"))
+
+
+def base_failed(n: Column) -> Column:
+    """Whether a document's counts fail the fixed limits."""
+    return (n["n_words"] < LEAST_WORDS) | (100 * n["n_repeat_words"] > MOST_REPEATED * n["n_words"])
+
+
+def within_fences(n: Column) -> Column:
+    """Whether no ratio is beyond its group's fence."""
+    return F.forall(F.array(*(F.coalesce(ratio(n) <= F.col(f"fence_{name}"), F.lit(True)) for name, ratio in RATIOS.items())), lambda ok: ok)
 
 
 def judged(measures: DataFrame, limits: DataFrame) -> DataFrame:
     """The measures with ``base_failed`` and ``kept``: passed the fixed limits and every fence of its group."""
-    names = limits.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *(f"fence_{r}" for r in RATIOS))
-    joined = measures.join(names, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     n = F.col("counts")
-    failed = (n["n_words"] < LEAST_WORDS) | (100 * n["n_repeat_words"] > MOST_REPEATED * n["n_words"])
-    within = F.lit(True)
-    for name, ratio in RATIOS.items():
-        within &= F.coalesce(ratio(n) <= F.col(f"fence_{name}"), F.lit(True))
-    return joined.select(*measures.columns, failed.alias("base_failed"), (~failed & within).alias("kept"))
+    return measures.join(limits, _same_group(F.col("lang"), F.col("source")), "left").select(
+        *measures.columns, base_failed(n).alias("base_failed"), (~base_failed(n) & within_fences(n)).alias("kept"))
 
 
 def passing(documents: DataFrame) -> DataFrame:
@@ -129,4 +136,7 @@ def passing(documents: DataFrame) -> DataFrame:
     The counts are computed twice, once for the fences and once for the filter:
     that costs less than moving every text through a shuffle.
     """
-    return judged(measured(documents), fences(measured(documents))).where("kept").select("row.*")
+    limits = fences(measured(documents))
+    joined = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row")).join(
+        limits, _same_group(F.col("row.lang"), F.col("row.source")), "left")
+    return joined.where(_bound(counts(F.col("row.text")), lambda n: ~base_failed(n) & within_fences(n))).select("row.*")

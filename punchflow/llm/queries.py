@@ -80,8 +80,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's counts, and whether the fixed and the adaptive quality rules keep it."""
-    measures = quality_rules.measured(_table(spark, tables_dir, "documents")).select(
-        F.col("row.doc_id").alias("doc_id"), "lang", "source", "counts").checkpoint()
+    measures = quality_rules.measured(_table(spark, tables_dir, "documents")).checkpoint()
     verdicts = quality_rules.judged(measures, quality_rules.fences(measures))
     return verdicts.select("doc_id", *(f"counts.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
                                                                       "n_repeat_words")), "base_failed", "kept")

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punchflow.llm.columns import encoded
+from punchflow.llm.columns import counted_for_join, encoded
 from punchflow.llm.components import connected_components
 
 BITS = 64
@@ -36,6 +36,8 @@ FANOUT = 8
 #: Fingerprints in one route before it is divided further, and node pairs compared at once.
 ROUTE_ROWS = 50_000
 PAIR_ROWS = 1_000_000
+#: Routes whose codes differ in no more bits than this are small enough in any case.
+SMALL_BITS = 16
 
 
 def shingle_hashes(text: bytes, length: int) -> list[int]:
@@ -102,11 +104,12 @@ def _routes(codes: DataFrame, max_bits: int, route_rows: int) -> DataFrame:
         rows = rows.withColumn("part", F.col("code").bitwiseAND(F.col("mask")))
         masks = sorted({kid for kids in children.values() for kid in kids})
         full = rows.groupBy("mask", "part").count().where(F.col("count") > route_rows).drop("count").checkpoint()
-        if full.isEmpty() or min(mask.bit_count() for mask in masks) >= BITS - max_bits - 1:
+        if full.isEmpty() or min(mask.bit_count() for mask in masks) >= BITS - SMALL_BITS:
             return rows if closed is None else closed.unionByName(rows)
         fits = rows.join(full, ["mask", "part"], "left_anti")
         closed = fits if closed is None else closed.unionByName(fits)
         open_rows = rows.join(full, ["mask", "part"], "left_semi").select("code", "id", "mask")
+        masks = [row["mask"] % (1 << BITS) for row in full.select("mask").distinct().collect()]
 
 
 def _spans(first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -227,5 +230,5 @@ def without_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bi
     Columns stay as they are.  Rows that repeat one doc_id stand or go together.
     """
     copies = near_duplicates(documents, shingle_words=shingle_words, max_bits=max_bits)
-    dropped = copies.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
+    dropped = counted_for_join(copies.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct())
     return documents.join(dropped, documents["doc_id"] == dropped["_dropped"], "left_anti")

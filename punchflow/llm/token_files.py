@@ -34,7 +34,7 @@ MARK = b"PFR1"
 #: Stands for a null doc_id.
 NO_ID = -(1 << 63)
 #: Pieces of text whose ids a task remembers, and ids it decodes at once.
-MEMORY_PIECES = 800_000
+MEMORY_PIECES = 400_000
 READ_BLOCKS = 256
 MANIFEST = "file string, first long, documents long, tokens long"
 TOKENS = "doc_id long, start long, ids binary"
