@@ -45,8 +45,12 @@ def to_local_time(stored: Column | str, offset_minutes: int = SITE_OFFSET_MINUTE
 
 
 def ts_literal(value: dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal (plain ``lit`` of a datetime is zoned)."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal.
+
+    It goes through text, as ``lit`` of a datetime reads it in the Python
+    process's time zone, which need not be the session's.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_midnight(day: Column | str) -> Column:

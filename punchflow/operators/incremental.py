@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from punchflow.config import HR_CODE_PREFIXES, HR_EXPORT_CURSOR, IMPORT_PAGE_SIZE
 from punchflow.functions.ids import has_hr_prefix, id_as_number
-from punchflow.operators.sequence import number_bounded, number_rows
+from punchflow.functions.times import ts_literal
+from punchflow.operators.sequence import number_rows
 
 DEVICE_COLUMNS = ("device_log_id", "device_id", "user_id", "log_date", "log_type", "created_date")
 
@@ -24,7 +25,7 @@ def high_water_mark(punch_log: DataFrame, month_start: dt.date) -> DataFrame:
 
     A punch at exactly midnight on the 1st does not count; no value gives 0.
     """
-    start = F.lit(dt.datetime.combine(month_start, dt.time())).cast("timestamp_ntz")
+    start = ts_literal(dt.datetime.combine(month_start, dt.time()))
     return (punch_log.where(F.col("log_date") > start)
             .agg(F.coalesce(F.max(id_as_number("source_log_id")), F.lit(0).cast("bigint")).alias("mark"))
             .select(F.lit(month_start).alias("month_start"), "mark"))
@@ -50,8 +51,8 @@ def smallest_ids(rows: DataFrame, n: int, id_col: str = "device_log_id") -> Data
 
 
 def numbered_page(page: DataFrame, id_col: str = "device_log_id") -> DataFrame:
-    """Page rows with their 1-based position; the page size bounds the window."""
-    return number_bounded(page, [id_col], "position").withColumn("position", F.col("position").cast("int"))
+    """Page rows with their 1-based position."""
+    return number_rows(page, [id_col], "position").withColumn("position", F.col("position").cast("int"))
 
 
 def cursor_value(cursors: DataFrame, name: str = HR_EXPORT_CURSOR) -> DataFrame:

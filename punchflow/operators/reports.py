@@ -61,7 +61,7 @@ def outbox_gap_report(punch_log: DataFrame, outbox: DataFrame, cursor: int) -> D
 
 
 def _delay_seconds(df: DataFrame):
-    return F.unix_micros(F.col("created_date").cast("timestamp")) - F.unix_micros(F.col("log_date").cast("timestamp"))
+    return F.timestamp_diff("MICROSECOND", F.col("log_date"), F.col("created_date"))
 
 
 def late_arrival_report(device_logs: DataFrame) -> DataFrame:

@@ -47,13 +47,3 @@ def number_rows(df: DataFrame, order_by: list[str | Column], out_col: str, base:
         (F.lit(base).cast("bigint") + F.col("_seq_offset") + (F.col("_seq_mono") - F.col("_seq_first")) + 1)
         .cast("bigint"),
     ).drop("_seq_part", "_seq_mono", "_seq_first", "_seq_offset")
-
-
-def number_bounded(df: DataFrame, order_by: list[str | Column], out_col: str, base: int = 0) -> DataFrame:
-    """Numbering for inputs with a proven small size bound (e.g. one page).
-
-    A plain window: the rows meet in one task, which is fine only because the
-    caller has already limited them.
-    """
-    w = Window.orderBy(*order_by)
-    return df.withColumn(out_col, (F.lit(base).cast("bigint") + F.row_number().over(w)).cast("bigint"))

@@ -32,10 +32,8 @@ def publish_punches(lake: Lake, punches: DataFrame, cfg: RunConfig) -> DataFrame
     device_logs = lake.read("device_logs")
     present = shard(device_logs, cfg.run_year, cfg.run_month)
     absent = absent_punches(punches, present)
-    # Device ids rise with arrival and shards are arrival months, so the
-    # largest id sits in the run month's shard; older shards are read only
-    # when that shard is still empty.
-    base = max_device_log_id(present) or max_device_log_id(device_logs)
+    # A run for a past month must not reuse an id of a later shard.
+    base = max_device_log_id(device_logs)
     rows = as_device_rows(absent, base, cfg.run_ts, cfg.run_year, cfg.run_month)
     lake.append("device_logs", rows)
     return rows

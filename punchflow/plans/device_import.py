@@ -23,15 +23,15 @@ from punchflow.plans.common import RunReport
 from punchflow.sinks.lake import Lake
 
 
-def upsert_device_rows(lake: Lake, rows: DataFrame, cfg: RunConfig, job: str, bounded: bool = False,
+def upsert_device_rows(lake: Lake, rows: DataFrame, cfg: RunConfig, job: str,
                        app_rows_stored: bool = False) -> RunReport:
     """Upsert device rows into the lake's punch log, rewriting touched days only."""
     punches = device_rows_to_punches(rows, cfg.offset_minutes, app_rows_stored)
     winners = lake.stage(latest_per_key(punches), "winners")
-    return upsert_winners(lake, winners, job, bounded)
+    return upsert_winners(lake, winners, job)
 
 
-def upsert_winners(lake: Lake, winners: DataFrame, job: str, bounded: bool = False) -> RunReport:
+def upsert_winners(lake: Lake, winners: DataFrame, job: str) -> RunReport:
     """Merge one winner per key into the punch log.
 
     Only the stored-time days the winners fall on are read and rewritten.
@@ -48,7 +48,7 @@ def upsert_winners(lake: Lake, winners: DataFrame, job: str, bounded: bool = Fal
     # Number against a provisional base, then reserve exactly that many ids.
     provisional = 0
     touched = punch_log.where(F.col("log_day").isin(days)).drop("log_day")
-    kept, fresh = merge(touched, winners.drop("_n"), provisional, bounded)
+    kept, fresh = merge(touched, winners.drop("_n"), provisional)
     fresh = lake.stage(fresh, "fresh")
     n_fresh = fresh.count()
     base = lake.reserve_ids("punch_log.log_id", n_fresh, lambda: max_log_id(punch_log))
@@ -67,14 +67,12 @@ def import_page(lake: Lake, device_logs: DataFrame, cfg: RunConfig, app_rows_sto
     recent = punch_log.where(F.col("log_day") >= F.lit(cfg.month_start)).drop("log_day")
     mark = mark_value(recent, cfg.month_start)
     page = page_above(shard(device_logs, cfg.run_year, cfg.run_month), mark, cfg.page_size)
-    report = upsert_device_rows(lake, page, cfg, "device_import", bounded=cfg.page_size is not None,
-                                app_rows_stored=app_rows_stored)
+    report = upsert_device_rows(lake, page, cfg, "device_import", app_rows_stored=app_rows_stored)
     report.extra["mark"] = mark
     return report
 
 
-def drain(lake: Lake, device_logs: DataFrame, cfg: RunConfig, max_passes: int = 10_000,
-          app_rows_stored: bool = False) -> list[RunReport]:
+def drain(lake: Lake, device_logs: DataFrame, cfg: RunConfig, app_rows_stored: bool = False) -> list[RunReport]:
     """Import page after page, committing each, until nothing new is left.
 
     Stops after an empty page, a short page, or a pass whose mark did not
@@ -84,7 +82,7 @@ def drain(lake: Lake, device_logs: DataFrame, cfg: RunConfig, max_passes: int =
     """
     reports: list[RunReport] = []
     previous_mark = None
-    for _ in range(max_passes):
+    while True:
         r = import_page(lake, device_logs, cfg, app_rows_stored)
         reports.append(r)
         mark = r.extra["mark"]

@@ -69,7 +69,7 @@ def stream_punch_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = file_stream(spark, src.path("device_logs"), schemas.DEVICE_LOGS)
     _await(punch_dedup.start(lake, stream, lambda: src.device_logs, "stream_dedup",
                              _checkpoint(lake, "punch_dedup")))
-    return spark.read.parquet(lake.path("stream_dedup")).select(*schemas.DEVICE_LOGS.fieldNames())
+    return spark.read.schema(schemas.DEVICE_LOGS).parquet(lake.path("stream_dedup")).select(*schemas.DEVICE_LOGS.fieldNames())
 
 
 def stream_timeline_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_timeline_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake.fresh(spark)
     stream = file_stream(spark, src.path("timeline_docs"), schemas.TIMELINE_DOCS)
     _await(timeline_ingest.start(lake, stream, RUN, _checkpoint(lake, "timeline_ingest")))
-    return spark.read.parquet(lake.path(timeline_ingest.TASKS)).select(
+    return spark.read.schema(schemas.DAILY_TASKS).parquet(lake.path(timeline_ingest.TASKS)).select(
         "user_erp_id", "punch_date", "transaction_id", "day_start_type", "in_time", "out_time", "latitude",
         "longitude", "activity_type", "created_at", "updated_at")
 

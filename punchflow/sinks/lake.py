@@ -122,7 +122,10 @@ class Lake:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def exists(self, name: str) -> bool:
-        fs, p = self._fs(self.path(name))
+        return self.path_exists(self.path(name))
+
+    def path_exists(self, path: str) -> bool:
+        fs, p = self._fs(path)
         return bool(fs.exists(p))
 
     def with_layout(self, name: str, df: DataFrame) -> DataFrame:

@@ -10,16 +10,24 @@ from punchflow import schemas
 ACTIVE_STATUS = "Active"
 
 
+def is_one_json_value(body: str) -> Column:
+    """Whether a text holds one JSON value and nothing after it (the parsers stop at the value's end)."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1, F.lit(False))
+
+
 def decode_roster(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
     """One typed row per employee object of every landed page.
 
     Each ``body`` is a JSON array of employee objects.  Decoding is strict: a
-    body that does not parse fails the job instead of yielding partial rows.
+    body that is anything else, such as an error response, nothing, or an array
+    with text after it, fails the job instead of yielding fewer rows.
     Missing keys and JSON nulls become empty text, 0 or false; unknown keys
     are ignored.
     """
+    is_array = F.json_array_length("body").isNotNull() & is_one_json_value("body")
+    body = F.when(is_array, F.col("body")).otherwise(F.raise_error(F.lit("a roster page is not a JSON array")))
     decoded = pages.select(
-        *keep, F.inline(F.from_json("body", schemas.ROSTER_PAYLOAD, {"mode": "FAILFAST"}))
+        *keep, F.inline(F.from_json(body, schemas.ROSTER_PAYLOAD, {"mode": "FAILFAST"}))
     )
     return decoded.select(
         *keep,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from punchflow import schemas
 from punchflow.config import SITE_OFFSET_MINUTES
 from punchflow.functions.times import parse_timeline_time, timeline_time_is_bad, to_stored_time, ts_literal
+from punchflow.sources.roster import is_one_json_value
 
 REQUEST_COLUMNS = ("fetch_id", "request_erp_id", "request_date", "fetched_at", "http_status")
 
@@ -27,7 +28,7 @@ def decode_timeline(docs: DataFrame) -> DataFrame:
     some activity time is malformed, and null for accepted documents.
     """
     keep = [c for c in REQUEST_COLUMNS if c in docs.columns]
-    is_object = F.json_object_keys("body").isNotNull()
+    is_object = F.json_object_keys("body").isNotNull() & is_one_json_value("body")
     doc = F.from_json("body", schemas.TIMELINE_PAYLOAD)
     staged = docs.select(*keep, is_object.alias("_is_object"), doc.alias("doc"))
     bad = F.coalesce(

@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punchflow.functions.times import ts_literal
 from punchflow.sinks.lake import Lake
 from punchflow.streaming.common import run
 
@@ -32,7 +33,7 @@ def drop_reuploads(batch: DataFrame, landed: DataFrame, horizon: dt.timedelta) -
     oldest = batch.agg(F.min("created_date").alias("m")).first()["m"]
     if oldest is None:
         return batch
-    earlier = landed.where(F.col("created_date") >= F.lit(oldest - horizon).cast("timestamp_ntz")).select(
+    earlier = landed.where(F.col("created_date") >= ts_literal(oldest - horizon)).select(
         F.col("user_id").alias("_s_user"), F.col("log_date").alias("_s_date"),
         F.col("device_log_id").alias("_s_id"), F.col("created_date").alias("_s_at"))
     window = F.make_dt_interval(F.lit(horizon.days), F.lit(0), F.lit(0), F.lit(horizon.seconds))

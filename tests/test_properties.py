@@ -45,10 +45,10 @@ def test_upsert_matches_model_and_is_idempotent(spark, existing, incoming):
     base = max([r[0] for r in e_rows], default=0)
     ex = spark.createDataFrame(e_rows, PUNCH_SCHEMA)
     wn = spark.createDataFrame(winners, WINNER_SCHEMA)
-    kept, fresh = merge(ex, wn, base, bounded=True)
+    kept, fresh = merge(ex, wn, base)
     got = sorted(map(tuple, kept.collect()), key=str) + sorted(map(tuple, fresh.collect()), key=lambda r: r[0])
     assert got == _model_merge(e_rows, winners, base)
-    again_kept, again_fresh = merge(kept.unionByName(fresh).select(*PUNCH_COLUMNS), wn, base + 100, bounded=True)
+    again_kept, again_fresh = merge(kept.unionByName(fresh).select(*PUNCH_COLUMNS), wn, base + 100)
     assert again_fresh.count() == 0
     assert sorted(map(tuple, again_kept.collect()), key=str) == sorted(got, key=str)
     assert set(VALUE_COLUMNS) < set(PUNCH_COLUMNS)
