@@ -107,10 +107,10 @@ def unmapped_activity(rows: DataFrame, id_col: str, mapping: DataFrame, mapping_
     """
     keys = mapping.select(F.col(mapping_key).alias("_k")).where(F.col("_k").isNotNull())
     src = rows.where(F.col(id_col).isNotNull())
-    return (src.join(keys, src[id_col] == keys["_k"], "left_anti")
-            .groupBy(F.col(id_col).alias("source_id"))
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.min("punch_date").alias("first_day"),
-                 F.max("punch_date").alias("last_day"))
+    per_id = (src.groupBy(F.col(id_col).alias("source_id"))
+              .agg(F.count(F.lit(1)).alias("n_rows"), F.min("punch_date").alias("first_day"),
+                   F.max("punch_date").alias("last_day")))
+    return (per_id.join(keys, per_id["source_id"] == keys["_k"], "left_anti")
             .select(F.lit(system).alias("system"), "source_id", "n_rows", "first_day", "last_day"))
 
 

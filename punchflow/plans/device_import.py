@@ -44,6 +44,7 @@ def upsert_winners(lake: Lake, winners: DataFrame, job: str) -> RunReport:
     if not per_day:
         return report
     days = [r["d"] for r in per_day]
+    lake.finish_rewrites("punch_log")
     punch_log = lake.read("punch_log", keep_layout=True)
     # Number against a provisional base, then reserve exactly that many ids.
     provisional = 0
@@ -53,8 +54,7 @@ def upsert_winners(lake: Lake, winners: DataFrame, job: str) -> RunReport:
     n_fresh = fresh.count()
     base = lake.reserve_ids("punch_log.log_id", n_fresh, lambda: max_log_id(punch_log))
     renumbered = fresh.withColumn("log_id", F.col("log_id") + F.lit(base - provisional))
-    merged = lake.stage(lake.with_layout("punch_log", kept.unionByName(renumbered)), "merged")
-    lake.overwrite_partitions("punch_log", merged, staged=True)
+    lake.overwrite_partitions("punch_log", kept.unionByName(renumbered))
     lake.clean_staging()
     report.skipped = report.total - n_fresh
     report.extra = {"inserted": n_fresh, "keys": sum(int(r["keys"]) for r in per_day), "base_log_id": base}
@@ -63,6 +63,7 @@ def upsert_winners(lake: Lake, winners: DataFrame, job: str) -> RunReport:
 
 def import_page(lake: Lake, device_logs: DataFrame, cfg: RunConfig, app_rows_stored: bool = False) -> RunReport:
     """One run-month import run; an empty page changes nothing."""
+    lake.finish_rewrites("punch_log")
     punch_log = lake.read("punch_log", keep_layout=True)
     recent = punch_log.where(F.col("log_day") >= F.lit(cfg.month_start)).drop("log_day")
     mark = mark_value(recent, cfg.month_start)
@@ -101,6 +102,7 @@ def catch_up(lake: Lake, device_logs: DataFrame, cfg: RunConfig, year: int, mont
     superseded re-upload, not a missing row, and is skipped; so a second
     run finds nothing to do.
     """
+    lake.finish_rewrites("punch_log")
     punch_log = lake.read("punch_log")
     candidates = not_imported(shard(device_logs, year, month), punch_log)
     newer = punch_log.select(F.col("user_id").alias("_u"), F.col("log_date").alias("_d"),

@@ -32,7 +32,7 @@ def run(lake: Lake, roster_pages: DataFrame, timeline_docs: DataFrame, sales_map
     ``export_cursors`` and ``hr_outbox``.
     """
     reports = [roster_refresh.refresh(lake, roster_pages, cfg)]
-    _, r = timeline_ingest.ingest(lake, timeline_docs, cfg)
+    _, r = timeline_ingest.ingest_new(lake, timeline_docs, cfg)
     reports.append(r)
     _, _, r = sales_rollup.run(lake, lake.read("daily_tasks"), sales_mapping, cfg, "yesterday")
     reports.append(r)

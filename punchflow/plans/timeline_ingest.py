@@ -23,25 +23,36 @@ def ingest(lake: Lake, docs: DataFrame, cfg: RunConfig) -> tuple[DataFrame, RunR
     """Append one task row per activity of every usable response.
 
     Rejected responses go to ``timeline_rejects``; task rows are appended to
-    ``daily_tasks``, partitioned by ``punch_date``.
+    ``daily_tasks``, partitioned by ``punch_date``.  ``timeline_ingested``
+    remembers the responses that were taken.
     """
     decoded = lake.stage(decode_timeline(docs), "decoded")
     lake.append("timeline_rejects", rejected_documents(decoded))
     tasks = lake.stage(activities_to_tasks(explode_activities(decoded), cfg.run_ts, cfg.offset_minutes), "tasks")
     lake.append("daily_tasks", tasks)
+    lake.append("timeline_ingested", decoded.select("fetch_id"))
     counts = decoded.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("accepted")).alias("bad")).first()
     return tasks, RunReport(job="timeline", total=int(counts["n"]), skipped=int(counts["bad"]))
 
 
+def ingest_new(lake: Lake, docs: DataFrame, cfg: RunConfig) -> tuple[DataFrame, RunReport]:
+    """``ingest`` of the responses that no earlier run has taken.
+
+    Responses are remembered last, so a run that fails loses none; if it
+    stops after its tasks were appended, the next run appends them again.
+    """
+    return ingest(lake, docs.join(lake.read("timeline_ingested"), "fetch_id", "left_anti"), cfg)
+
+
 def latest_activities(docs: DataFrame, cfg: RunConfig) -> DataFrame:
     """Task rows of the look-back days from every usable fetch, latest fetch winning.
 
     One row per (employee, day, transaction), all values from the latest
-    fetch that holds it (by fetch time, then fetch id).  ``max_by`` is a
+    fetch that holds it (by fetch time, fetch id, then place in the response).  ``max_by`` is a
     partial aggregate, so repeated fetches are reduced before the shuffle.
     """
     decoded = decode_timeline(docs.where(F.col("request_date").isin(cfg.lookback_dates())))
-    acts = explode_activities(decoded).withColumn("_order", F.struct("fetched_at", "fetch_id"))
+    acts = explode_activities(decoded).withColumn("_order", F.struct("fetched_at", "fetch_id", "position"))
     values = F.struct("day_start_type", "in_time_text", "out_time_text", "latitude", "longitude",
                       "activity_type").alias("_v")
     best = (acts.select("user_erp_id", "punch_date", "transaction_id", "_order", values)
@@ -54,14 +65,19 @@ def latest_activities(docs: DataFrame, cfg: RunConfig) -> DataFrame:
 def lookback(lake: Lake, docs: DataFrame, mapping: DataFrame, cfg: RunConfig) -> DataFrame:
     """Rebuild the look-back days of ``daily_tasks`` and their sales rollup.
 
-    Only the look-back day partitions are rewritten, so re-running with the
-    same landed fetches gives the same table.
+    An employee's day is replaced if a usable fetch has activities for it;
+    all others keep their stored tasks.  Only the look-back day partitions are
+    rewritten, so re-running with the same landed fetches gives the same table.
     """
+    lake.finish_rewrites("daily_tasks")
     rebuilt = latest_activities(docs, cfg).withColumns(
         {"created_at": ts_literal(cfg.run_ts), "updated_at": ts_literal(cfg.run_ts)})
     rebuilt = lake.stage(rebuilt, "lookback")
-    lake.overwrite_partitions("daily_tasks", rebuilt)
     days = cfg.lookback_dates()
+    fetched = rebuilt.select("user_erp_id", "punch_date").distinct()
+    others = lake.read("daily_tasks").where(F.col("punch_date").isin(days)).join(
+        fetched, ["user_erp_id", "punch_date"], "left_anti")
+    lake.overwrite_partitions("daily_tasks", others.unionByName(rebuilt))
     tasks = lake.read("daily_tasks").where(F.col("punch_date").isin(days))
     rollup = filled_pairs(resolved_rollup(tasks, mapping), cfg.run_ts)
     lake.overwrite_partitions("sales_rollup", rollup)

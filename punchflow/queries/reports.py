@@ -162,7 +162,8 @@ def roster_timeline_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per active employee and look-back day: fetches landed, usable, latest."""
     src = tables(spark, tables_dir)
     requests = R.request_list(active_roster(decode_roster(src.roster_pages)), RUN.lookback_dates())
-    return R.timeline_coverage(requests, decode_timeline(src.timeline_docs))
+    docs = src.timeline_docs.where(F.col("request_date").isin(RUN.lookback_dates()))
+    return R.timeline_coverage(requests, decode_timeline(docs))
 
 
 def export_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from punchflow.functions.times import parse_timeline_time, timeline_time_status
+from punchflow.functions.times import parse_timeline_time, timeline_time_status, ts_literal
 from punchflow.plans import timeline_ingest as P
 from punchflow.queries import RUN, lake_with, tables
 from punchflow.sinks.lake import Lake
@@ -74,6 +77,8 @@ SELECT s.request_erp_id AS user_erp_id, s.request_date AS punch_date, COALESCE(a
        TIMESTAMP '2026-06-10 22:00:00' AS created_at, TIMESTAMP '2026-06-10 22:00:00' AS updated_at
 FROM a JOIN s USING (fetch_id) WHERE s.reason IS NULL"""
 
+TIMELINE_INGEST_NEW_SQL = TIMELINE_INGEST_SQL + " AND s.fetched_at >= TIMESTAMP '2026-06-10 12:00:00'"
+
 LATE_DATA_LOOKBACK_SQL = _DOCS + f"""
 SELECT user_erp_id, punch_date, transaction_id, day_start_type, in_time, out_time, latitude, longitude, activity_type
 FROM (SELECT s.request_erp_id AS user_erp_id, s.request_date AS punch_date,
@@ -96,13 +101,13 @@ FROM (SELECT s.request_erp_id AS user_erp_id, s.request_date AS punch_date,
       WHERE s.reason IS NULL AND s.request_date BETWEEN DATE '2026-06-08' AND DATE '2026-06-10')
 WHERE rn = 1"""
 
-# Look-back days after the rewrite: days with fetched rows take them, the
+# Look-back days after the rewrite: employees' days with fetched rows take them, the
 # others keep their stored tasks; then the first-in / last-out rollup.
 SALES_ROLLUP_LOOKBACK_SQL = _DOCS + f""",
 nw AS ({_LOOKBACK_ROWS}),
 t AS (SELECT user_erp_id, punch_date, day_start_type, in_time, out_time, activity_type FROM daily_tasks
       WHERE punch_date BETWEEN DATE '2026-06-08' AND DATE '2026-06-10'
-        AND punch_date NOT IN (SELECT punch_date FROM nw)
+        AND NOT EXISTS (SELECT 1 FROM nw WHERE nw.user_erp_id = daily_tasks.user_erp_id AND nw.punch_date = daily_tasks.punch_date)
       UNION ALL
       SELECT user_erp_id, punch_date, day_start_type, in_time, out_time, activity_type FROM nw),
 c AS (SELECT *,
@@ -175,6 +180,15 @@ def timeline_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tasks
 
 
+def timeline_ingest_new(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task rows that an evening run adds after one at noon: only those of responses landed in between."""
+    lake = Lake.fresh(spark)
+    docs = tables(spark, tables_dir).timeline_docs
+    P.ingest_new(lake, docs.where(F.col("fetched_at") < ts_literal(dt.datetime(2026, 6, 10, 12))), RUN)
+    tasks, _ = P.ingest_new(lake, docs, RUN)
+    return tasks
+
+
 def late_data_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rebuilt look-back days of the tasks table."""
     src = tables(spark, tables_dir)

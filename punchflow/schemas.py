@@ -139,13 +139,14 @@ ROSTER_FIELDS: list[tuple[str, str, T.DataType]] = [
 ROSTER_EMPLOYEE = T.StructType([T.StructField(k, t) for k, _, t in ROSTER_FIELDS])
 ROSTER_PAYLOAD = T.ArrayType(ROSTER_EMPLOYEE)
 
-# One activity of a timeline document; times stay text until validated.
+# One activity of a timeline document; times stay text until validated, and
+# numbers are text because some responses quote them.
 TIMELINE_ACTIVITY = T.StructType([
-    T.StructField("TransactionId", T.LongType()),
-    T.StructField("DayStartType", T.LongType()),
+    T.StructField("TransactionId", T.StringType()),
+    T.StructField("DayStartType", T.StringType()),
     T.StructField("InTime", T.StringType()),
-    T.StructField("Latitude", T.FloatType()),
-    T.StructField("Longitude", T.FloatType()),
+    T.StructField("Latitude", T.StringType()),
+    T.StructField("Longitude", T.StringType()),
     T.StructField("ActivityType", T.StringType()),
     T.StructField("OutTime", T.StringType()),
 ])

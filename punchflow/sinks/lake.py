@@ -12,11 +12,12 @@ Layouts are chosen for the writes each table receives:
 Rewrites are staged first: the new content is materialised in a staging
 folder of this run, and only then replaces the table or its partitions.  A
 failure while computing the new content therefore leaves the table as it
-was.  Without a transactional table format the final replace is not atomic
-across partitions; one writer per table is assumed.
+was.  Before partitions are replaced, a note names the staged copy; if the run
+stops half-way, the next writer finishes the replacement from that copy
+(``finish_rewrites``).  One writer per table is assumed.
 
-Tables that readers must never see half-written (the roster) are replaced by
-snapshot instead: each replace writes a new folder under ``_snapshots`` and
+Tables that are small or that readers must never see half-written (the roster,
+cursors, sequences) are replaced by snapshot instead: each replace writes a new folder under ``_snapshots`` and
 then drops a ``_COMMITTED`` marker into it.  Readers take the newest folder
 with a marker, so they see the old snapshot or the new one, never a partial
 write.  Older snapshots stay where they are (readers ignore them); removing
@@ -42,10 +43,14 @@ PARTITIONS: dict[str, list[str]] = {
 }
 
 # Tables replaced by publishing a new committed snapshot folder.
-SNAPSHOT_TABLES = frozenset({"roster"})
+SNAPSHOT_TABLES = frozenset({"roster", "export_cursors", "sequences"})
 SNAPSHOT_DIR = "_snapshots"
 COMMITTED = "_COMMITTED"
 
+# Notes of partition rewrites under way, and the ending of those finished by a later run.
+REWRITES = "_rewrites"
+DONE = ".done"
+
 # Layout columns derived from the data, added on write and dropped on read.
 DERIVED: dict[str, dict[str, callable]] = {
     "punch_log": {"log_day": lambda: F.to_date("log_date")},
@@ -68,6 +73,7 @@ EXTRA_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("user_erp_id", T.StringType()), T.StructField("first_in", schemas.TS),
         T.StructField("last_out", schemas.TS)]),
     "sequences": T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.LongType())]),
+    "timeline_ingested": T.StructType([T.StructField("fetch_id", T.LongType())]),
     "timeline_rejects": T.StructType([
         T.StructField("fetch_id", T.LongType()), T.StructField("request_erp_id", T.StringType()),
         T.StructField("request_date", T.DateType()), T.StructField("http_status", T.IntegerType()),
@@ -175,8 +181,17 @@ class Lake:
         return w
 
     def load(self, name: str, df: DataFrame) -> None:
-        """Initial load of an existing table into the lake (replaces it)."""
+        """Initial load of an existing table into the lake (replaces it).
+
+        Sequences of the table start again above its new rows.
+        """
+        if name in SNAPSHOT_TABLES:
+            self._publish_snapshot(name, df)
+            return
         self._writer(name, df, "overwrite").parquet(self.path(name))
+        own = F.col("name").startswith(f"{name}.")
+        if self.exists("sequences") and not self.read("sequences").where(own).isEmpty():
+            self.replace("sequences", self.read("sequences").where(~own))
 
     def append(self, name: str, df: DataFrame) -> None:
         self._writer(name, df, "append").parquet(self.path(name))
@@ -209,16 +224,34 @@ class Lake:
         fs, marker = self._fs(f"{folder}/{COMMITTED}")
         fs.create(marker, False).close()
 
-    def overwrite_partitions(self, name: str, df: DataFrame, staged: bool = False) -> None:
-        """Rewrite only the partitions present in ``df`` (dynamic overwrite).
+    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
+        """Rewrite only the partitions present in ``df`` (dynamic overwrite), recoverably."""
+        staged = self.stage(self.with_layout(name, df), name)
+        fs, note = self._fs(f"{self.root}/{REWRITES}/{name}/{self._staged[-1].rsplit('/', 1)[1]}")
+        fs.create(note, False).close()
+        self._swap_partitions(name, staged)
+        fs.delete(note, False)
 
-        ``df`` is staged first unless the caller already staged it.
-        """
-        if not staged:
-            df = self.stage(self.with_layout(name, df), name)
-        (self._writer(name, df, "overwrite").option("partitionOverwriteMode", "dynamic")
+    def _swap_partitions(self, name: str, staged: DataFrame) -> None:
+        (self._writer(name, staged, "overwrite").option("partitionOverwriteMode", "dynamic")
          .parquet(self.path(name)))
 
+    def finish_rewrites(self, name: str) -> None:
+        """Complete the partition rewrites of ``name`` that an earlier run began and did not finish.
+
+        Jobs call this before they read a table that they are going to rewrite.
+        The earlier run's note stays; a second one beside it says that it is done.
+        """
+        fs, folder = self._fs(f"{self.root}/{REWRITES}/{name}")
+        if not fs.exists(folder):
+            return
+        notes = {status.getPath().getName(): status.getModificationTime() for status in fs.listStatus(folder)}
+        for note in sorted(notes, key=notes.get):
+            if note.endswith(DONE) or note + DONE in notes:
+                continue
+            self._swap_partitions(name, self.spark.read.parquet(f"{self.root}/_staging/{note}"))
+            fs.create(self._fs(f"{self.root}/{REWRITES}/{name}/{note}{DONE}")[1], False).close()
+
     def reserve_ids(self, name: str, count: int, current_max) -> int:
         """Reserve ``count`` new ids of sequence ``name``; returns the base (ids are base+1..base+count).
 

@@ -77,12 +77,12 @@ def explode_activities(decoded: DataFrame) -> DataFrame:
         F.col("request_erp_id").alias("user_erp_id"),
         F.col("request_date").alias("punch_date"),
         "fetched_at",
-        F.coalesce(F.col("a.TransactionId"), F.lit(0).cast("bigint")).alias("transaction_id"),
-        F.coalesce(F.col("a.DayStartType"), F.lit(0).cast("bigint")).alias("day_start_type"),
+        F.coalesce(F.col("a.TransactionId").try_cast("bigint"), F.lit(0).cast("bigint")).alias("transaction_id"),
+        F.coalesce(F.col("a.DayStartType").try_cast("bigint"), F.lit(0).cast("bigint")).alias("day_start_type"),
         F.col("a.InTime").alias("in_time_text"),
         F.col("a.OutTime").alias("out_time_text"),
-        F.coalesce(F.col("a.Latitude"), F.lit(0.0).cast("float")).alias("latitude"),
-        F.coalesce(F.col("a.Longitude"), F.lit(0.0).cast("float")).alias("longitude"),
+        F.coalesce(F.col("a.Latitude").try_cast("float"), F.lit(0.0).cast("float")).alias("latitude"),
+        F.coalesce(F.col("a.Longitude").try_cast("float"), F.lit(0.0).cast("float")).alias("longitude"),
         F.coalesce(F.col("a.ActivityType"), F.lit("")).alias("activity_type"),
     )
 

@@ -26,6 +26,7 @@ def merge_groups(lake: Lake, updated: DataFrame) -> None:
     days = [r["punch_date"] for r in updated.select("punch_date").distinct().collect()]
     if not days:
         return
+    lake.finish_rewrites(TABLE)
     current = lake.read(TABLE).where(F.col("punch_date").isin(days))
     untouched = current.join(updated.select(*GROUP_KEYS), list(GROUP_KEYS), "left_anti")
     lake.overwrite_partitions(TABLE, untouched.unionByName(updated.select(*untouched.columns)))

@@ -12,10 +12,11 @@ from punchflow.functions.times import ts_literal
 from punchflow.operators.incremental import mark_value
 from punchflow.operators.reports import late_arrival_report
 from punchflow.plans.common import publish_punches
-from punchflow.plans.device_import import drain
+from punchflow.plans.device_import import drain, upsert_device_rows
+from punchflow.plans.timeline_ingest import ingest_new, lookback
 from punchflow.sinks.lake import Lake
 from punchflow.sources.roster import decode_roster
-from punchflow.sources.timeline import decode_timeline
+from punchflow.sources.timeline import decode_timeline, explode_activities
 from punchflow.streaming import outbox_export
 from punchflow.streaming.common import file_stream
 
@@ -114,3 +115,60 @@ def test_drain_goes_on_until_nothing_is_left(spark):
     small = RunConfig(run_date=RUN.run_date, run_ts=RUN.run_ts, page_size=2)
     assert sum(report.total for report in drain(lake, rows, small)) == 5
     assert lake.read("punch_log").count() == 6
+
+
+def response(spark, *rows):
+    """Timeline responses with one activity each, made up for the tests."""
+    made = [(i, user, dt.date(2026, 6, 9), dt.datetime(2026, 6, 10, 8), 200,
+             '{"UserTimelineDay":[{"TransactionId":"%d","DayStartType":"1","InTime":"2026-06-09T09:00:00","Latitude":"28.5","Longitude":77.25}]}' % i)
+            for i, user in rows]
+    return spark.createDataFrame(made, schemas.TABLES["timeline_docs"])
+
+
+def test_quoted_numbers_of_a_timeline_keep_their_value(spark):
+    row = explode_activities(decode_timeline(response(spark, (7, "FS1")))).first()
+    assert (row.transaction_id, row.day_start_type, row.latitude, row.longitude) == (7, 1, 28.5, 77.25)
+
+
+def test_a_second_ingest_adds_only_new_responses(spark):
+    lake = Lake.fresh(spark)
+    assert ingest_new(lake, response(spark, (1, "FS1")), RUN)[0].count() == 1
+    assert [r.user_erp_id for r in ingest_new(lake, response(spark, (1, "FS1"), (2, "FS2")), RUN)[0].collect()] == ["FS2"]
+    assert ingest_new(lake, response(spark, (1, "FS1"), (2, "FS2")), RUN)[0].count() == 0
+    assert lake.read("daily_tasks").count() == 2
+
+
+def test_the_lookback_keeps_tasks_of_employees_without_a_response(spark):
+    lake = Lake.fresh(spark)
+    ingest_new(lake, response(spark, (1, "FS1"), (2, "FS2")), RUN)
+    lookback(lake, response(spark, (3, "FS1")), spark.createDataFrame([], schemas.TABLES["sales_mapping"]), RUN)
+    assert sorted((r.user_erp_id, r.transaction_id) for r in lake.read("daily_tasks").collect()) == [("FS1", 3), ("FS2", 2)]
+
+
+def test_log_ids_stay_unique_after_a_second_load(spark):
+    lake = Lake.fresh(spark)
+    lake.load("punch_log", punches(spark, (1, "a", "2026-06-01 08:00:00")))
+    upsert_device_rows(lake, device_rows(spark, (10, "2026-06-02 08:00:00")), RUN, "import")
+    lake.load("punch_log", punches(spark, (1, "a", "2026-06-01 08:00:00"), (3, "b", "2026-06-01 08:00:00")))
+    upsert_device_rows(lake, device_rows(spark, (11, "2026-06-01 20:00:00")), RUN, "import")
+    assert sorted(r.log_id for r in lake.read("punch_log").collect()) == [1, 3, 4]
+
+
+def test_days_lost_in_an_interrupted_rewrite_come_back(spark, monkeypatch):
+    root = Lake.fresh(spark).root
+    first = Lake(spark, root)
+    first.load("punch_log", punches(spark, (1, "a", "2026-06-01 08:00:00"), (2, "b", "2026-06-03 08:00:00")))
+
+    def stopped(name, staged):
+        """Empties the day that is being replaced, as a stop between removal and rename does."""
+        rest = first.stage(first.read("punch_log").where("user_id = 'b'"))
+        first.load("punch_log", rest)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(first, "_swap_partitions", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert_device_rows(first, device_rows(spark, (10, "2026-06-01 20:00:00")), RUN, "import")
+    assert Lake(spark, root).read("punch_log").count() == 1
+    for _ in range(2):
+        upsert_device_rows(Lake(spark, root), device_rows(spark, (10, "2026-06-01 20:00:00")), RUN, "import")
+        assert sorted(r.user_id for r in Lake(spark, root).read("punch_log").collect()) == ["500010", "a", "b"]
