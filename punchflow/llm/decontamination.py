@@ -1,20 +1,18 @@
-"""Benchmark passages in a corpus, found by latent semantic retrieval.
-
-1. Terms are weighted by their frequency in all documents.
-2. The benchmark is cut into short overlapping passages.  A distributed randomised
-   singular value decomposition of their TF-IDF rows gives the latent axes: tasks
-   multiply their own rows, and only sums over terms are brought together.
-3. Every document's windows are compared with all passages by cosine in that space.
-   A window is passed over if too little of its weight lies on words the benchmark
-   uses, since its cosine is bounded by that share.
-4. A candidate counts if the item's words appear in the document in their order: most
-   of them (a copy), or many of them together with the item's answer (a paraphrase).
+"""Benchmark passages in a corpus, found by their rare words and judged by word order.
+
+1. Terms are counted in all documents.
+2. A text is cut into overlapping stretches of three times an item's length.  A stretch
+   that has enough of the item's words has at least ``RARE_HITS`` of its rarest ones,
+   whatever else was put in, left out or changed.  So only the rarest words are looked
+   up, and no stretch that the next step would accept is passed over.
+3. A stretch counts if the item's words appear in it in their order: most of them (a
+   copy), or many of them together with the item's answer (a paraphrase).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import InitVar, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +23,10 @@ from punchflow.llm.columns import counted_for_join, encoded, text_of
 from punchflow.llm.word_terms import TERM_BITS, word_terms
 
 TERMS = 1 << TERM_BITS
-WINDOW, STEP = 12, 4
-DIMENSIONS, SPARE_DIMENSIONS = 64, 10
-#: The least cosine in the latent space, and the least share of a window's squared
-#: weights on words that any item has (which bounds its cosine), and that the found item has.
-LEAST_COSINE, LEAST_KNOWN, LEAST_SHARED = 0.7, 0.65, 0.65
+#: Stretches begin at every item's length from a text's start and are so many times as long.
+STRETCH = 3
+#: How many of an item's rarest words a stretch must have: more of them are looked up, and fewer stretches compared.
+RARE_HITS = 4
 #: Shares of an item's words that a copy holds in order, and a paraphrase that also has the answer.
 COPY, PARAPHRASE = 0.8, 0.6
 ANSWER_WORDS = 5
@@ -41,8 +38,8 @@ BLOCK_TEXTS = 200
 FOUND = "doc_id long, item_id long, share double, kind string"
 
 
-def term_weights(documents: DataFrame, text: str = "text") -> np.ndarray:
-    """The weight of every hashed term, by its occurrences in all documents."""
+def term_counts(documents: DataFrame, text: str = "text") -> np.ndarray:
+    """How often every hashed term occurs in all documents."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(TERMS, np.int64)
         for batch in batches:
@@ -54,61 +51,9 @@ def term_weights(documents: DataFrame, text: str = "text") -> np.ndarray:
 
     counts = documents.select(F.lower(text_of(F.col(text)))).mapInArrow(counted, "term long, n long").groupBy("term").agg(
         F.sum("n").alias("n")).toPandas()  # one row for each hashed term at most
-    total = np.zeros(TERMS)
+    total = np.zeros(TERMS, np.int64)
     total[counts["term"].to_numpy(np.int64)] = counts["n"]
-    return np.log((1 + total.sum()) / (1 + total)).astype(np.float32)
-
-
-def _passages(terms: np.ndarray) -> Iterator[np.ndarray]:
-    for start in sorted({*range(0, max(len(terms) - WINDOW, 0) + 1, STEP), max(len(terms) - WINDOW, 0)}):
-        yield terms[start:start + WINDOW]
-
-
-def _rows(passages: list[np.ndarray], weights: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """The passages' unit TF-IDF rows times ``axes``."""
-    return np.array([weights[p] @ axes[p] / max(np.linalg.norm(weights[p]), 1e-9) for p in passages]).reshape(-1, axes.shape[1])
-
-
-def latent_axes(items: DataFrame, weights: np.ndarray, rounds: int = 2, seed: int = 11) -> np.ndarray:
-    """The leading right singular vectors of the items' passages, times the term weights.
-
-    ``items`` has ``terms``, an item's words as numbers.  Each round multiplies the
-    axes by the passages' rows and their transpose, summed over all tasks.
-    """
-    session = items.sparkSession
-    size = DIMENSIONS + SPARE_DIMENSIONS
-
-    def multiplied(axes: np.ndarray) -> np.ndarray:
-        shared = session.sparkContext.broadcast(axes)
-
-        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((TERMS, size), np.float32)
-            for batch in batches:
-                passages = [p for terms in batch.column(0) for p in _passages(np.array(terms.as_py(), np.int64))]
-                for passage, row in zip(passages, _rows(passages, weights, shared.value)):
-                    np.add.at(total, passage, np.outer(weights[passage] / max(np.linalg.norm(weights[passage]), 1e-9), row))
-            cells = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells].astype(np.float64))],
-                                             names=["cell", "value"])
-
-        sums = items.select("terms").mapInArrow(partial, "cell long, value double").groupBy("cell").agg(
-            F.sum("value").alias("value")).toPandas()  # bounded by the hashed terms times the dimensions
-        shared.destroy()
-        product = np.zeros(TERMS * size, np.float32)
-        product[sums["cell"].to_numpy(np.int64)] = sums["value"]
-        return product.reshape(TERMS, size)
-
-    def orthogonal(product: np.ndarray) -> np.ndarray:
-        used = product.any(axis=1)
-        axes = np.zeros((TERMS, min(size, max(used.sum(), 1))), np.float32)
-        axes[used] = np.linalg.qr(product[used])[0]
-        return np.pad(axes, ((0, 0), (0, size - axes.shape[1])))
-
-    axes = np.random.default_rng(seed).standard_normal((TERMS, size), np.float32)
-    for _ in range(rounds):
-        axes = orthogonal(multiplied(axes))
-    strength, turn = np.linalg.eigh(axes.T @ multiplied(axes))
-    return (axes @ turn[:, np.argsort(-strength)[:DIMENSIONS]]).astype(np.float32)
+    return total
 
 
 def common_in_order(item: list[int], words: list[int]) -> int:
@@ -130,58 +75,40 @@ def _contains(words: list[int], run: list[int]) -> bool:
 
 @dataclass
 class Benchmark:
-    """Items with their answers and latent passages, ready to search documents."""
+    """Items with their answers and rarest words, ready to search documents."""
 
     ids: list[int]
     items: list[list[int]]
     answers: list[list[int]]
-    weights: np.ndarray
-    axes: np.ndarray | None
-
-    def __post_init__(self) -> None:
-        passages = [(place, p) for place, item in enumerate(self.items) for p in _passages(np.array(item, np.int64))]
-        self.owner = np.array([place for place, _ in passages])
-        vectors = _rows([p for _, p in passages], self.weights, self.axes)
-        self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        known = np.unique([term for item in self.items for term in item])
-        # Row 0 of the weighted axes is zero: for words that no item has, and beyond a text's end.
-        self.row = np.zeros(TERMS + 1, np.int32)
-        self.row[known] = np.arange(1, len(known) + 1)
-        self.weighted = np.vstack([np.zeros((1, DIMENSIONS), np.float32), self.axes[known] * self.weights[known, None]])
-        self.axes = None
-        self.pairs = np.unique([place << TERM_BITS | term for place, item in enumerate(self.items) for term in item])
-        self.energy = np.r_[self.weights ** 2, np.float32(0)]
-        self.least = np.full(len(self.items), np.inf)
-        np.minimum.at(self.least, self.owner, [self.energy[np.unique(p)].sum() for _, p in passages])
+    counts: InitVar[np.ndarray]
+
+    def __post_init__(self, counts: np.ndarray) -> None:
+        self.sizes = np.array([len(item) for item in self.items])
+        needed = np.ceil(PARAPHRASE * self.sizes - 1e-9).astype(np.int64)
+        self.hits = np.minimum(RARE_HITS, needed)
+        # At most size - needed words are missing, so of size - needed + hits words at least ``hits`` are there.
+        looked_up = (self.sizes - needed + self.hits).tolist()
+        rarest = sorted({(term, place) for place, item in enumerate(self.items)
+                         for term in sorted(item, key=lambda term: (counts[term], term))[:looked_up[place]]})
+        terms, self.holders = np.array(rarest, np.int64).T
+        self.first = np.searchsorted(terms, np.arange(TERMS + 1))
 
     def candidates(self, terms: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int]]:
-        """``(text, item's place, window's start)`` of windows close to one of an item's passages."""
-        size = np.diff(starts)
-        count = np.where(size > 0, np.maximum(-(-(size - WINDOW) // STEP), 0) + 1, 0)
-        text = np.repeat(np.arange(len(size)), count)
-        first = starts[text] + STEP * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
-        end = np.minimum(first + WINDOW, starts[text + 1])
-        energy = self.weights[terms].astype(np.float64) ** 2
-        whole, known = (np.r_[0, np.cumsum(e)] for e in (energy, energy * (self.row[terms] > 0)))
-        near = known[end] - known[first] >= LEAST_KNOWN * (whole[end] - whole[first])
-        text, first, end = text[near], first[near], end[near]
-        found = []
-        for at in range(0, len(text), 2048):
-            place = first[at:at + 2048, None] + np.arange(WINDOW)
-            words = np.where(place < end[at:at + 2048, None], terms[np.minimum(place, len(terms) - 1)], TERMS)
-            rows = self.weighted[self.row[words]].sum(axis=1)
-            rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-            window, passage = np.nonzero(rows @ self.vectors.T >= LEAST_COSINE)
-            window, owner = np.unique(np.column_stack([window, self.owner[passage]]), axis=0).T
-            once = np.sort(words[window], axis=1)
-            once[:, 1:][once[:, 1:] == once[:, :-1]] = TERMS  # a window that repeats a word has less to share
-            keys = owner[:, None] << TERM_BITS | once
-            place = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            energy = self.energy[once]
-            shared = (energy * (self.pairs[place] == keys)).sum(axis=1)
-            close = shared >= LEAST_SHARED * np.maximum(energy.sum(axis=1), self.least[owner])
-            found += zip(text[at + window[close]].tolist(), owner[close].tolist(), first[at + window[close]].tolist())
-        return found
+        """``(text, item's place, stretch's start)`` of all stretches that may have enough of an item's words."""
+        count = self.first[terms + 1] - self.first[terms]
+        at = np.repeat(np.arange(len(terms)), count)
+        holder = self.holders[self.first[terms[at]] + np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)]
+        text = np.searchsorted(starts, at, "right") - 1
+        size = self.sizes[holder]
+        last = np.maximum(-(-(starts[text + 1] - starts[text]) // size) - STRETCH, 0)
+        owner = text * len(self.items) + holder
+        stretch = (at - starts[text]) // size - np.arange(STRETCH)[:, None]
+        inside = (stretch >= 0) & (stretch <= last)
+        keys, hits = np.unique(np.broadcast_to(owner, stretch.shape)[inside] << 32 | stretch[inside], return_counts=True)
+        text, holder = np.divmod(keys >> 32, len(self.items))
+        near = hits >= self.hits[holder]
+        text, holder, stretch = text[near], holder[near], keys[near] & 0xFFFFFFFF
+        return list(zip(text.tolist(), holder.tolist(), (starts[text] + stretch * self.sizes[holder]).tolist()))
 
     def search(self, texts: list[bytes]) -> dict[tuple[int, int], tuple[float, str]]:
         """``(text, item's place)`` of the items that texts hold, with the share of words in order and the kind."""
@@ -190,11 +117,11 @@ class Benchmark:
         for text, place, start in self.candidates(terms, starts):
             item, answer = self.items[place], self.answers[place]
             before = found.get((text, place), (0.0, ""))[0]
-            if before >= COPY:
+            if before == 1:
                 continue
-            around = terms[max(start - len(item), starts[text]):min(start + WINDOW + len(item), starts[text + 1])].tolist()
-            share = common_in_order(item, around) / len(item)
-            if share > before and (share >= COPY or share >= PARAPHRASE and _contains(around, answer)):
+            stretch = terms[start:min(start + STRETCH * len(item), starts[text + 1])].tolist()
+            share = common_in_order(item, stretch) / len(item)
+            if share > before and (share >= COPY or share >= PARAPHRASE and _contains(stretch, answer)):
                 found[text, place] = share, "copy" if share >= COPY else "paraphrase"
         return found
 
@@ -202,7 +129,8 @@ class Benchmark:
 def contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text", answer: str | None = None) -> DataFrame:
     """``doc_id, item_id, share, kind`` for every document that holds a benchmark item.
 
-    ``share`` is how much of the item's words the document has in their order.
+    ``share`` is how much of the item's words a stretch of the document has in their
+    order.  Words between them do not count, up to as many as the item has.
     Without an ``answer`` column an item's last words stand for its answer.  Case
     and punctuation do not count.  Null and empty texts hold nothing, and items of
     fewer than ``LEAST_WORDS`` words are not looked for.  Rows may repeat.
@@ -224,15 +152,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text",
     parts = -(-items.count() // ITEMS_AT_ONCE)
     if not parts:
         return found
-    weights = term_weights(documents, text)
-    axes = latent_axes(items, weights)
+    counts = term_counts(documents, text)
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("terms"), F.lit(parts)) == part).orderBy("item_id", "terms").collect()
         if not rows:
             continue
         searched = session.sparkContext.broadcast(Benchmark(
             [r["item_id"] for r in rows], [r["terms"] for r in rows],
-            [r["answer"] or r["terms"][-ANSWER_WORDS:] for r in rows], weights, axes))
+            [r["answer"] or r["terms"][-ANSWER_WORDS:] for r in rows], counts))
 
         def search(batches: Iterator[pa.RecordBatch], searched=searched) -> Iterator[pa.RecordBatch]:
             known = searched.value

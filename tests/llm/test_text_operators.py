@@ -123,6 +123,21 @@ def test_benchmark_items_are_found_in_other_words(spark, odd):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_between_rare_words(spark):
+    """Rare words put in after every second word, or in place of every sixth, leave most of an item in order."""
+    items = [prose(n, 36).split() for n in range(20)]
+    rare = iter(f"name{n}q" for n in range(10_000))
+    texts = []
+    for item in items:
+        put_in = [w for n, word in enumerate(item) for w in ([word, next(rare)] if n % 2 else [word])]
+        swapped = [next(rare) if n % 6 == 3 else word for n, word in enumerate(item)]
+        others = [word for n, word in enumerate(item) for word in (word, items[n % 20][n])]  # between other items' words
+        texts += [" ".join([prose(len(texts) + 100 + k, 70), *words, prose(900 + k, 70)]) for k, words in enumerate((put_in, swapped, others))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.where("kind = 'copy'").collect()} == {(n, n // 3) for n in range(60)}
+
+
 def test_common_in_order_matches_the_table_method():
     pick = random.Random(8)
     for _ in range(50):
