@@ -138,6 +138,13 @@ def test_benchmark_items_are_found_between_rare_words(spark):
     assert {(r.doc_id, r.item_id) for r in found.where("kind = 'copy'").collect()} == {(n, n // 3) for n in range(60)}
 
 
+def test_short_benchmark_items_are_found_inside_running_text(spark):
+    items = [prose(n, 5 + n % 8) for n in range(40)]
+    docs = spark.createDataFrame([(n, " ".join([prose(n + 100, 60 + n), item, prose(n + 200, 60)])) for n, item in enumerate(items)], "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n in range(40)}
+
+
 def test_common_in_order_matches_the_table_method():
     pick = random.Random(8)
     for _ in range(50):
