@@ -2,11 +2,12 @@
 
 Every document gets a few counts.  Per language and source, quantile sketches of
 the derived ratios give an upper fence: the third quartile plus a multiple of the
-distance to the first one.  Sketches merge, so that a source with few documents
+distance to the first one.  They see each distinct text once, and only texts within
+the fixed limits, so that copies of one page do not set the limits for it.  Sketches merge, so that a source with few documents
 borrows its language's, merged from all of that language's sources.
 
 Everything is made of built-in functions on the rows themselves; the counts of a
-document need no shuffle.
+document need no shuffle, and only hashes and ratios are moved to find copies.
 """
 
 from __future__ import annotations
@@ -84,8 +85,9 @@ def counts(text: Column) -> Column:
 
 
 def measured(documents: DataFrame, text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:
-    """``doc_id, lang, source, counts`` of each document."""
-    return documents.select("doc_id", F.col(language).alias("lang"), F.col(source).alias("source"), counts(F.col(text)).alias("counts"))
+    """``doc_id, lang, source, text_hash, counts`` of each document."""
+    return documents.select("doc_id", F.col(language).alias("lang"), F.col(source).alias("source"),
+                            F.xxhash64(text_of(F.col(text))).alias("text_hash"), counts(F.col(text)).alias("counts"))
 
 
 def fences(measures: DataFrame, reach: float = 3.0, least_documents: int = 100) -> DataFrame:
@@ -93,17 +95,22 @@ def fences(measures: DataFrame, reach: float = 3.0, least_documents: int = 100)
 
     ``reach`` is the fence's distance from the third quartile, in distances of the
     quartiles.  Sources with fewer than ``least_documents`` take their language's
-    fence.  Null names are a group.
+    fence.  Null names are a group.  Copies of a text count once, and documents beyond
+    the fixed limits do not count; a language of only such documents has no fence.
     """
-    by_source = measures.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(ratio(F.col("counts"))).alias(name) for name, ratio in RATIOS.items()))
+    n = F.col("counts")
+    # Null ratios do not count; a filter instead would make Spark compute the counts twice.
+    texts = measures.select("lang", "source", "text_hash", *(
+        F.when(~base_failed(n), ratio(n)).alias(name) for name, ratio in RATIOS.items())).distinct()
+    by_source = texts.groupBy("lang", "source").agg(
+        F.count(next(iter(RATIOS))).alias("n"), *(F.kll_sketch_agg_double(name).alias(name) for name in RATIOS))
     by_language = by_source.groupBy(F.col("lang").alias("of_lang")).agg(
-        *(F.kll_merge_agg_double(name).alias(f"lang_{name}") for name in RATIOS))
+        F.sum("n").alias("lang_n"), *(F.kll_merge_agg_double(name).alias(f"lang_{name}") for name in RATIOS))
     both = by_source.join(by_language, F.col("lang").eqNullSafe(F.col("of_lang")))
 
     def fence(name: str) -> Column:
         sketch = F.when(F.col("n") >= least_documents, F.col(name)).otherwise(F.col(f"lang_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
+        low, high = (F.when(F.col("lang_n") > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(rank))) for rank in (0.25, 0.75))
         return (high + reach * F.greatest(high - low, F.lit(LEAST_SPREAD[name]))).alias(f"fence_{name}")
 
     return counted_for_join(both.select("of_lang", F.col("source").alias("of_source"), *map(fence, RATIOS)))

@@ -199,6 +199,16 @@ def test_quality_fences_follow_their_source(spark):
     assert kept == {r[0] for r in rows} - {0}
 
 
+def test_copies_and_failed_documents_do_not_move_the_fences(spark):
+    marked = prose(1, 50).replace(" ", "# ")
+    rows = [(n, prose(n, 50), lang, "web") for lang in ("en", "de") for n in range(2, 122)]
+    rows += [(n, marked, "en", "web") for n in range(200, 300)]  # copies of one page
+    rows += [(n, f"{n}# #", "de", "web") for n in range(300, 400)] + [(400, marked, "de", "web")]  # too short to pass
+    rows += [(500, "too short", "fr", "web"), (501, "too short", "de", "books")]
+    kept = {r.doc_id for r in quality_rules.passing(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert kept == set(range(2, 122))
+
+
 def test_urls_follow_rules_and_aliases(spark):
     link = '<link href="{}" rel="canonical">'
     rows = [(1, "http://a.NET/x", ""), (2, "http://b.org/y#top", link.format("http://a.net/x")), (3, "https://example.net/en/1", link.format("http://a.net/x")),
