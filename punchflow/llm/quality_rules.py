@@ -3,8 +3,9 @@
 Every document gets a few counts.  Per language and source, quantile sketches of
 the derived ratios give an upper fence: the third quartile plus a multiple of the
 distance to the first one.  They see each distinct text once, and only texts within
-the fixed limits, so that copies of one page do not set the limits for it.  Sketches merge, so that a source with few documents
-borrows its language's, merged from all of that language's sources.
+the fixed limits, so that copies of one page do not set the limits for it.  Sketches merge into
+one for each language, which counts beside the source's own: much for a source with few
+texts, and less with every further one.
 
 Everything is made of built-in functions on the rows themselves; the counts of a
 document need no shuffle, and only hashes and ratios are moved to find copies.
@@ -90,12 +91,12 @@ def measured(documents: DataFrame, text: str = "text", language: str = "lang", s
                             F.xxhash64(text_of(F.col(text))).alias("text_hash"), counts(F.col(text)).alias("counts"))
 
 
-def fences(measures: DataFrame, reach: float = 3.0, least_documents: int = 100) -> DataFrame:
+def fences(measures: DataFrame, reach: float = 3.0, language_texts: int = 25) -> DataFrame:
     """``of_lang, of_source, fence_<ratio>``: the highest ratio that passes in each language and source.
 
     ``reach`` is the fence's distance from the third quartile, in distances of the
-    quartiles.  Sources with fewer than ``least_documents`` take their language's
-    fence.  Null names are a group.  Copies of a text count once, and documents beyond
+    quartiles.  A source's quartiles are averaged with its language's, which weigh as
+    much as ``language_texts`` of its texts.  Null names are a group.  Copies of a text count once, and documents beyond
     the fixed limits do not count; a language of only such documents has no fence.
     """
     n = F.col("counts")
@@ -109,8 +110,13 @@ def fences(measures: DataFrame, reach: float = 3.0, least_documents: int = 100)
     both = by_source.join(by_language, F.col("lang").eqNullSafe(F.col("of_lang")))
 
     def fence(name: str) -> Column:
-        sketch = F.when(F.col("n") >= least_documents, F.col(name)).otherwise(F.col(f"lang_{name}"))
-        low, high = (F.when(F.col("lang_n") > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(rank))) for rank in (0.25, 0.75))
+        def quartile(rank: float) -> Column:
+            own, shared = (F.when(F.col(n) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(rank)))
+                           for n, sketch in (("n", name), ("lang_n", f"lang_{name}")))
+            weight = F.col("n") / (F.col("n") + language_texts)
+            return F.coalesce(weight * own + (1 - weight) * shared, shared)
+
+        low, high = quartile(0.25), quartile(0.75)
         return (high + reach * F.greatest(high - low, F.lit(LEAST_SPREAD[name]))).alias(f"fence_{name}")
 
     return counted_for_join(both.select("of_lang", F.col("source").alias("of_source"), *map(fence, RATIOS)))

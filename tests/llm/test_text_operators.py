@@ -209,6 +209,13 @@ def test_copies_and_failed_documents_do_not_move_the_fences(spark):
     assert kept == set(range(2, 122))
 
 
+def test_fences_change_little_with_one_more_document(spark):
+    rows = [(n, prose(n, 50), "en", "plain") for n in range(200)] + [(n, prose(n, 50).replace(" ", "# "), "en", "marked") for n in range(200, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    fewer, more = (quality_rules.fences(quality_rules.measured(docs.where(F.col("doc_id") < n))).where("of_source = 'marked'").first() for n in (299, 300))
+    assert more.fence_symbols == pytest.approx(fewer.fence_symbols, rel=0.05)
+
+
 def test_urls_follow_rules_and_aliases(spark):
     link = '<link href="{}" rel="canonical">'
     rows = [(1, "http://a.NET/x", ""), (2, "http://b.org/y#top", link.format("http://a.net/x")), (3, "https://example.net/en/1", link.format("http://a.net/x")),
