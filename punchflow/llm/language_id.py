@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punchflow.llm.columns import encoded, text_blocks
+from punchflow.llm.columns import counted_for_join, encoded, text_blocks
 
 LENGTHS = (3, 5)
 SLOT_BITS = 18
@@ -85,13 +85,16 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
                     ngrams_per_language: int = 20_000) -> LanguageFilters:
     """Filters of each language's most frequent n-grams.
 
-    They are counted in at most ``rows_per_language`` texts of each language, the
-    same ones on every run.  Rows without a language or text teach nothing.
+    They are counted in at most ``rows_per_language`` different texts of each language,
+    the same ones on every run.  Rows without a language or text teach nothing.
     """
     rows = labelled.select(F.col(language).alias("lang"), F.lower(text).alias("text")).where(
-        "lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_language)
+        "lang is not null and text is not null").withColumn("hash", F.xxhash64("text"))
+    # Copies are told by their hashes, so that only the sample's texts are moved.
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = counted_for_join(rows.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= rows_per_language).select("lang", "hash"))
+    sample = rows.join(chosen, ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

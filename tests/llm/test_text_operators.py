@@ -102,6 +102,13 @@ def test_languages_of_unseen_texts(spark, odd):
     assert {r.language for r in language_id.identify_language(odd.where("text is null or text = ''"), filters).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_different_texts(spark):
+    rows = [(prose(n, 20), "xx") for n in range(12)]
+    once, copied = (language_id.learn_languages(spark.createDataFrame(texts, "text string, lang string"), rows_per_language=12)
+                    for texts in (rows, rows + 40 * rows[:6]))
+    assert (once.slots == copied.slots).all()
+
+
 def test_quality_of_unseen_texts(spark, odd):
     rows = [(n, prose(n, 60) if n % 2 else prose(n, 60).replace(" ", "## "), n % 2) for n in range(80)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
