@@ -16,7 +16,7 @@ from dataclasses import InitVar, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punchflow.llm.columns import counted_for_join, encoded, text_of
@@ -35,7 +35,7 @@ LEAST_WORDS = 5
 #: Items that are compared, and broadcast, at once.
 ITEMS_AT_ONCE = 5000
 BLOCK_TEXTS = 200
-FOUND = "doc_id long, item_id long, share double, kind string"
+FOUND = "doc_id long, item_id long, share double, kind string, text_hash long"
 
 
 def term_counts(documents: DataFrame, text: str = "text") -> np.ndarray:
@@ -126,6 +126,11 @@ class Benchmark:
         return found
 
 
+def _text_hash(doc_id: Column, text: Column) -> Column:
+    """What tells documents without a doc_id apart; null for the others."""
+    return F.when(doc_id.cast("long").isNull(), F.xxhash64(text_of(text)))
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text", answer: str | None = None) -> DataFrame:
     """``doc_id, item_id, share, kind`` for every document that holds a benchmark item.
 
@@ -135,6 +140,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text",
     and punctuation do not count.  Null and empty texts hold nothing, and items of
     fewer than ``LEAST_WORDS`` words are not looked for.  Rows may repeat.
     """
+    return _held(documents, benchmark, text, answer).drop("text_hash")
+
+
+def _held(documents: DataFrame, benchmark: DataFrame, text: str = "text", answer: str | None = None) -> DataFrame:
+    """The rows of ``contaminated`` with the ``text_hash`` of documents that have no doc_id."""
     session = documents.sparkSession
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,17 +177,25 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text",
                 for start in range(0, batch.num_rows, BLOCK_TEXTS):
                     ids = batch.column("doc_id").slice(start, BLOCK_TEXTS).to_pylist()
                     found = known.search(encoded(batch.column("text").slice(start, BLOCK_TEXTS)))
-                    rows = [(ids[text], known.ids[place], *how) for (text, place), how in found.items()]
-                    kinds = (pa.int64(), pa.int64(), pa.float64(), pa.string())
+                    hashes = batch.column("text_hash").slice(start, BLOCK_TEXTS).to_pylist()
+                    rows = [(ids[text], known.ids[place], *how, hashes[text]) for (text, place), how in found.items()]
+                    kinds = (pa.int64(), pa.int64(), pa.float64(), pa.string(), pa.int64())
                     yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
-                                                     names=["doc_id", "item_id", "share", "kind"])
+                                                     names=["doc_id", "item_id", "share", "kind", "text_hash"])
 
-        lower = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(text_of(F.col(text))).alias("text"))
+        lower = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(text_of(F.col(text))).alias("text"),
+                                 _text_hash(F.col("doc_id"), F.col(text)).alias("text_hash"))
         found = found.unionByName(lower.mapInArrow(search, FOUND))
     return found
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, columns unchanged."""
-    held = counted_for_join(contaminated(documents, benchmark).select(F.col("doc_id").alias("_held")).distinct())
-    return documents.join(held, documents["doc_id"] == held["_held"], "left_anti")
+    """The documents that hold no benchmark item, columns unchanged.
+
+    Documents without a doc_id are told apart by their texts.
+    """
+    held = counted_for_join(_held(documents, benchmark).select(
+        F.col("doc_id").alias("_held"), F.col("text_hash").alias("_text_hash")).distinct())
+    same = documents["doc_id"].cast("long").eqNullSafe(held["_held"]) & _text_hash(
+        documents["doc_id"], documents["text"]).eqNullSafe(held["_text_hash"])
+    return documents.join(held, same, "left_anti")

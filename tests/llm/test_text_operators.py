@@ -152,6 +152,13 @@ def test_short_benchmark_items_are_found_inside_running_text(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n in range(40)}
 
 
+def test_documents_without_an_id_are_dropped_for_benchmark_items(spark):
+    item, other = prose(1, 30), prose(2, 90)
+    docs = spark.createDataFrame([(None, f"{other} {item}"), (None, other), (1, item), (2, other)], "doc_id long, text string")
+    left = decontamination.without_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {tuple(r) for r in left.collect()} == {(None, other), (2, other)}
+
+
 def test_common_in_order_matches_the_table_method():
     pick = random.Random(8)
     for _ in range(50):
