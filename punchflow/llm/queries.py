@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchflow.llm import (decontamination, language_id, mixing, quality_rules, quality_votes, secret_scan, simhash,
-                           token_files, url_filter, warc_bundles)
+from punchflow.llm import (decontamination, language_id, mixing, piece_merges, quality_rules,
+                           quality_votes, secret_scan, simhash, token_files, url_filter, warc_bundles)
 from punchflow.llm.columns import words_of
 
 #: Hosts and path starts that pages are blocked or allowed by.
@@ -105,3 +105,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     "members array<string>, source_size long, target double")
     return mixing.with_copies(sized, plan).join(sources, "members").select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many SentencePiece ids every document has, with digests of them and of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces = piece_merges.decode_ids(piece_merges.encode_texts(_table(spark, tables_dir, "documents"), model), model)
+    return pieces.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
