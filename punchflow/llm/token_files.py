@@ -46,6 +46,9 @@ FINE_PIECES = re.compile(r"\s?[^\W_]+|(?:\s(?![^\W_])|[^\w\s]|_)+")
 #: before a space that a visible character follows.
 COARSE_PIECES = re.compile(r"(?s:.)[^ ]*(?: (?!\S)[^ ]*)*")
 JOINING = "'\x1c\x1d\x1e\x1f"
+#: A byte-level tokenizer's own characters for the bytes of a text: visible Latin-1 characters
+#: stand for themselves, the others for what follows U+0100, in order.
+BYTE_CHARS = {byte: chr(256 + rank) for rank, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -152,8 +155,21 @@ class Encoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.joining = [*JOINING, *(token.content for token in added)]
         self.by_piece = (self.tokenizer.normalizer is None and before.startswith("ByteLevel(add_prefix_space=False")
+                         and "use_regex=False" not in before
                          and not any(token.lstrip or token.rstrip or " " in token.content for token in added))
         self.memory: dict[str, bytes] = {}
+        self.of_word = self.tokenizer.model.tokenize
+
+    def _ids(self, pieces: list[str]) -> Iterator[list[int]]:
+        """The ids of each piece; a byte-level tokenizer takes a word with a space before it as one, so its model suffices."""
+        words = [self.by_piece and piece.removeprefix(" ").isalpha() for piece in pieces]
+        others = iter(self.tokenizer.encode_batch_fast([p for p, word in zip(pieces, words) if not word], add_special_tokens=False))
+        for piece, word in zip(pieces, words):
+            if word:
+                chars = piece.replace(" ", BYTE_CHARS[32]) if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARS)
+                yield [token.id for token in self.of_word(chars)]
+            else:
+                yield next(others).ids
 
     def encode(self, text: str) -> np.ndarray:
         split = COARSE_PIECES if any(map(text.__contains__, self.joining)) else FINE_PIECES
@@ -161,8 +177,8 @@ class Encoder:
         if len(self.memory) > MEMORY_PIECES:
             self.memory.clear()
         new = list(set(pieces).difference(self.memory))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.memory[piece] = array("I", found.ids).tobytes()
+        for piece, found in zip(new, self._ids(new)):
+            self.memory[piece] = array("I", found).tobytes()
         ids = b"".join(map(self.memory.__getitem__, pieces))
         if not self.by_piece:
             self.memory.clear()

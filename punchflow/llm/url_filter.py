@@ -54,6 +54,10 @@ class _Links(HTMLParser):
             _, _, target = named.get("content", "").partition("=")
             self.targets.append(target.strip(" '\""))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![`` begins a comment that ends at the next ``>``, as in browsers; the base class fails at unknown ones."""
+        return self.parse_bogus_comment(i, report)
+
 
 def alias_links(url: str, html: str) -> list[str]:
     """The absolute URLs that a page names as its canonical address or redirects to."""
