@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from punchflow.config import SITE_OFFSET_MINUTES
 from punchflow.functions.ids import has_hr_prefix, id_as_number
-from punchflow.functions.times import to_local_time
+from punchflow.functions.times import to_local_time, to_stored_time
 
 SHARD = ["shard_year", "shard_month"]
 
@@ -52,6 +52,26 @@ def import_gap_report(device_logs: DataFrame, punch_log: DataFrame) -> DataFrame
         F.max(F.when(missing, F.col("device_log_id"))).alias("max_missing_id"))
 
 
+def delivery_status(device_logs: DataFrame, punch_log: DataFrame, outbox: DataFrame, cursor: int,
+                    offset_minutes: int = SITE_OFFSET_MINUTES) -> DataFrame:
+    """How far each clock punch got on its way to HR, and when it was sent.
+
+    Clock rows and imports are one tagged set, aggregated once per user and time; a
+    much-repeated punch is combined before the shuffle.
+    """
+    sent = outbox.groupBy(F.col("id").alias("log_id")).agg(F.min("created_at").alias("sent_at"), F.lit(True).alias("sent"))
+    imports = punch_log.join(sent, "log_id", "left").select("user_id", "log_date", "log_id", "sent_at", "sent")
+    clock = device_logs.select(F.coalesce("user_id", F.lit("")).alias("user_id"),
+                               to_stored_time("log_date", offset_minutes).alias("log_date"), F.col("created_date").alias("arrival"))
+    keys = clock.unionByName(imports, allowMissingColumns=True).groupBy("user_id", "log_date").agg(
+        F.count("arrival").alias("n_rows"), F.min("arrival").alias("first_arrival"), F.max("log_id").alias("last_id"),
+        F.max("sent").alias("sent"), F.min("sent_at").alias("sent_at"))
+    status = (F.when(F.col("last_id").isNull(), "not_imported").when(F.col("sent"), "sent")
+              .when(~has_hr_prefix("user_id"), "not_for_hr").when(F.col("last_id") > cursor, "waiting").otherwise("lost"))
+    return keys.where("n_rows > 0").select("user_id", to_local_time("log_date", offset_minutes).alias("log_date"),
+                                           "first_arrival", status.alias("status"), "sent_at")
+
+
 def outbox_gap_report(punch_log: DataFrame, outbox: DataFrame, cursor: int) -> DataFrame:
     """Eligible punches at or below the cursor that the outbox lacks."""
     eligible = punch_log.where((F.col("log_id") <= F.lit(cursor)) & has_hr_prefix("user_id"))

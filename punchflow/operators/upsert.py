@@ -1,14 +1,11 @@
 """Punch-log upsert keyed on (user, punch time), and new log ids.
 
-The merge is written as joins, so it stays distributed:
-
-* incoming device rows are reduced to one winner per key (the highest
+* Incoming device rows are reduced to one winner per key (the highest
   source id) with a partial ``max_by`` aggregate;
 * existing rows with an incoming key are dropped unless identical to the
   winner in every column but ``log_id``, in which case they stay and keep
   their id;
-* winners without an identical existing row get new ids above the current
-  maximum.
+* winners without an identical existing row are inserted.
 
 Callers restrict ``existing`` to the partitions the incoming keys can touch,
 so at scale only those partitions are read and rewritten.
@@ -16,12 +13,12 @@ so at scale only those partitions are read and rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchflow.config import SITE_OFFSET_MINUTES
+from punchflow.functions.ids import id_as_number
 from punchflow.functions.times import to_stored_time
-from punchflow.operators.sequence import number_rows
 
 KEY = ("user_id", "log_date")
 VALUE_COLUMNS = ("device_id", "user_id", "log_date", "log_type", "source_created_date", "source_log_id")
@@ -65,28 +62,34 @@ def latest_per_key(punches: DataFrame) -> DataFrame:
             .select(*VALUE_COLUMNS, "_source_id", "_n"))
 
 
-def _all_equal(left: DataFrame, right: DataFrame) -> Column:
-    cond = None
-    for c in VALUE_COLUMNS:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
+def classify(existing: DataFrame, winners: DataFrame, stream: str | None = None) -> DataFrame:
+    """What an upsert does to each row, as ``change`` beside the punch columns and ``_source_id``.
 
-def merge(existing: DataFrame, winners: DataFrame, base_id: int) -> tuple[DataFrame, DataFrame]:
-    """(kept existing rows, new rows with ids) after upserting ``winners``.
+    'keep': the row stays; 'delete': it gives way to a winner; 'insert': a winner
+    that is not there yet, without a log id.  ``existing`` and ``winners`` are read
+    as one tagged set, so that one shuffle on the key decides everything.
 
-    The union of the two is the table after the upsert.
+    A ``stream`` also has to heed what it merged before: existing rows that its name
+    stands on compete by source id, so that a late, older upload changes nothing.
+    Rows equal to its winner are 'confirm', which puts its name on them.
     """
-    w = winners.alias("w")
-    e = existing.alias("e")
-    key_match = (F.col("e.user_id") == F.col("w.user_id")) & (F.col("e.log_date") == F.col("w.log_date"))
-    untouched = e.join(w, key_match, "left_anti")
-    same = e.join(w, key_match & _all_equal(e, w), "left_semi")
-    kept = untouched.unionByName(same)
-    fresh = w.join(e, key_match & _all_equal(w, e), "left_anti")
-    fresh = number_rows(fresh, ["_source_id"], "log_id", base=base_id).select(*PUNCH_COLUMNS)
-    return kept.select(*PUNCH_COLUMNS), fresh
+    mine = F.col("stream").eqNullSafe(F.lit(stream)) if stream and "stream" in existing.columns else F.lit(False)
+    stored = existing.select(*PUNCH_COLUMNS, F.when(mine, id_as_number("source_log_id")).alias("_source_id"),
+                             mine.alias("_mine"), F.lit(False).alias("_new"))
+    new = winners.select(F.lit(None).cast("bigint").alias("log_id"), *VALUE_COLUMNS, "_source_id",
+                         F.lit(False).alias("_mine"), F.lit(True).alias("_new"))
+    same_key = Window.partitionBy(*KEY)
+    values = F.struct(*[c for c in VALUE_COLUMNS if c not in KEY])
+    best = F.max(F.when(F.col("_source_id").isNotNull(), F.struct("_source_id", values.alias("values")))).over(same_key)
+    judged = (stored.unionByName(new)
+              .withColumns({"_best": best, "_touched": F.max("_new").over(same_key)})
+              .withColumn("_equal", values.eqNullSafe(F.col("_best.values")))
+              .withColumn("_held", F.max(~F.col("_new") & F.col("_equal")).over(same_key)))
+    confirmed = F.lit(stream is not None) & ~F.col("_mine") & F.col("_touched")
+    change = (F.when(F.col("_new"), F.when(F.col("_equal") & ~F.col("_held"), "insert"))
+              .when(~F.col("_touched"), "keep").when(~F.col("_equal"), "delete")
+              .when(confirmed, "confirm").otherwise("keep"))
+    return judged.select(change.alias("change"), *PUNCH_COLUMNS, "_source_id").where("change is not null")
 
 
 def max_log_id(punch_log: DataFrame) -> int:

@@ -22,15 +22,15 @@ class RunReport:
     extra: dict = field(default_factory=dict)
 
 
-def publish_punches(lake: Lake, punches: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Append punches to the run month's shard unless (user, time) is there.
+def publish_punches(lake: Lake, punches: DataFrame, cfg: RunConfig, any_shard: bool = False) -> DataFrame:
+    """Append punches to the run month's shard unless (user, time) is there, or in ``any_shard``.
 
     New rows get device ids above the current maximum and no device or
     direction.  Returns the inserted rows (materialised, so reading them
     after the append does not re-run the existence check).
     """
     device_logs = lake.read("device_logs")
-    present = shard(device_logs, cfg.run_year, cfg.run_month)
+    present = device_logs if any_shard else shard(device_logs, cfg.run_year, cfg.run_month)
     absent = absent_punches(punches, present)
     # A run for a past month must not reuse an id of a later shard.
     base = max_device_log_id(device_logs)

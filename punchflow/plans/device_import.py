@@ -18,7 +18,8 @@ from punchflow.functions.ids import id_as_number
 from punchflow.functions.times import to_stored_time
 from punchflow.operators.incremental import mark_value, page_above, shard
 from punchflow.operators.reports import not_imported
-from punchflow.operators.upsert import device_rows_to_punches, latest_per_key, max_log_id, merge
+from punchflow.operators.upsert import device_rows_to_punches, latest_per_key
+from punchflow.plans import punch_changes
 from punchflow.plans.common import RunReport
 from punchflow.sinks.lake import Lake
 
@@ -32,32 +33,13 @@ def upsert_device_rows(lake: Lake, rows: DataFrame, cfg: RunConfig, job: str,
 
 
 def upsert_winners(lake: Lake, winners: DataFrame, job: str) -> RunReport:
-    """Merge one winner per key into the punch log.
-
-    Only the stored-time days the winners fall on are read and rewritten.
-    One aggregate gives the touched days with their winner and row counts;
-    that per-day list is all that reaches the driver.
-    """
-    per_day = (winners.groupBy(F.to_date("log_date").alias("d"))
-               .agg(F.count(F.lit(1)).alias("keys"), F.sum("_n").alias("rows")).collect())
-    report = RunReport(job=job, total=sum(int(r["rows"]) for r in per_day))
-    if not per_day:
-        return report
-    days = [r["d"] for r in per_day]
+    """Merge one winner per key into the punch log and record the changes."""
+    import_id = punch_changes.new_import_id()
     lake.finish_rewrites("punch_log")
-    punch_log = lake.read("punch_log", keep_layout=True)
-    # Number against a provisional base, then reserve exactly that many ids.
-    provisional = 0
-    touched = punch_log.where(F.col("log_day").isin(days)).drop("log_day")
-    kept, fresh = merge(touched, winners.drop("_n"), provisional)
-    fresh = lake.stage(fresh, "fresh")
-    n_fresh = fresh.count()
-    base = lake.reserve_ids("punch_log.log_id", n_fresh, lambda: max_log_id(punch_log))
-    renumbered = fresh.withColumn("log_id", F.col("log_id") + F.lit(base - provisional))
-    lake.overwrite_partitions("punch_log", kept.unionByName(renumbered))
+    report = punch_changes.record(lake, winners, import_id, job)
+    if report.extra:
+        punch_changes.apply(lake, import_id)
     lake.clean_staging()
-    report.skipped = report.total - n_fresh
-    report.extra = {"inserted": n_fresh, "keys": sum(int(r["keys"]) for r in per_day), "base_log_id": base}
     return report
 
 

@@ -53,6 +53,18 @@ def export(lake: Lake, cfg: RunConfig, crash_before_commit: bool = False,
     return appended, report
 
 
+def send_changes(lake: Lake, changed: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Send the eligible punches of an import that the outbox lacks, then move the cursor past them."""
+    eligible = eligible_for_hr(changed, cfg.hr_prefixes)
+    ids = eligible.agg(F.min("log_id").alias("first"), F.max("log_id").alias("last")).first()
+    if ids["last"] is None:
+        return eligible
+    appended = append_to_outbox(lake, eligible, cfg, above=ids["first"] - 1)
+    if ids["last"] > read_cursor(lake.read("export_cursors"), cfg.cursor_name):
+        commit_cursor(lake, ids["last"], cfg)
+    return appended
+
+
 def refill(lake: Lake, cfg: RunConfig, punch_log: DataFrame | None = None) -> DataFrame:
     """Append every eligible punch the outbox lacks, whatever the cursor says."""
     source = punch_log if punch_log is not None else lake.read("punch_log")

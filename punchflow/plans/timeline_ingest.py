@@ -23,25 +23,28 @@ def ingest(lake: Lake, docs: DataFrame, cfg: RunConfig) -> tuple[DataFrame, RunR
     """Append one task row per activity of every usable response.
 
     Rejected responses go to ``timeline_rejects``; task rows are appended to
-    ``daily_tasks``, partitioned by ``punch_date``.  ``timeline_ingested``
-    remembers the responses that were taken.
+    ``daily_tasks``, partitioned by ``punch_date``, with the response they came from.
+    ``timeline_ingested`` remembers the responses that were taken.
     """
     decoded = lake.stage(decode_timeline(docs), "decoded")
     lake.append("timeline_rejects", rejected_documents(decoded))
-    tasks = lake.stage(activities_to_tasks(explode_activities(decoded), cfg.run_ts, cfg.offset_minutes), "tasks")
+    tasks = lake.stage(activities_to_tasks(explode_activities(decoded), cfg.run_ts, cfg.offset_minutes, ("fetch_id",)), "tasks")
     lake.append("daily_tasks", tasks)
     lake.append("timeline_ingested", decoded.select("fetch_id"))
     counts = decoded.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("accepted")).alias("bad")).first()
-    return tasks, RunReport(job="timeline", total=int(counts["n"]), skipped=int(counts["bad"]))
+    return tasks.drop("fetch_id"), RunReport(job="timeline", total=int(counts["n"]), skipped=int(counts["bad"]))
 
 
 def ingest_new(lake: Lake, docs: DataFrame, cfg: RunConfig) -> tuple[DataFrame, RunReport]:
-    """``ingest`` of the responses that no earlier run has taken.
+    """``ingest`` of the responses that no earlier run has taken, wherever that run stopped.
 
-    Responses are remembered last, so a run that fails loses none; if it
-    stops after its tasks were appended, the next run appends them again.
+    A response counts as taken once its tasks or its rejection are stored, also if
+    the run ended before it was remembered.
     """
-    return ingest(lake, docs.join(lake.read("timeline_ingested"), "fetch_id", "left_anti"), cfg)
+    new = docs.join(lake.read("timeline_ingested"), "fetch_id", "left_anti")
+    stored = lake.read("daily_tasks", keep_layout=True).select("fetch_id").where("fetch_id is not null").union(
+        lake.read("timeline_rejects").select("fetch_id"))
+    return ingest(lake, new.join(stored, "fetch_id", "left_anti"), cfg)
 
 
 def latest_activities(docs: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -75,9 +78,9 @@ def lookback(lake: Lake, docs: DataFrame, mapping: DataFrame, cfg: RunConfig) ->
     rebuilt = lake.stage(rebuilt, "lookback")
     days = cfg.lookback_dates()
     fetched = rebuilt.select("user_erp_id", "punch_date").distinct()
-    others = lake.read("daily_tasks").where(F.col("punch_date").isin(days)).join(
+    others = lake.read("daily_tasks", keep_layout=True).where(F.col("punch_date").isin(days)).join(
         fetched, ["user_erp_id", "punch_date"], "left_anti")
-    lake.overwrite_partitions("daily_tasks", others.unionByName(rebuilt))
+    lake.overwrite_partitions("daily_tasks", others.unionByName(rebuilt, allowMissingColumns=True))
     tasks = lake.read("daily_tasks").where(F.col("punch_date").isin(days))
     rollup = filled_pairs(resolved_rollup(tasks, mapping), cfg.run_ts)
     lake.overwrite_partitions("sales_rollup", rollup)

@@ -13,6 +13,7 @@ from punchflow.operators.reports import not_imported
 from punchflow.operators.sequence import number_rows
 from punchflow.operators.upsert import max_log_id
 from punchflow.plans import device_import as P
+from punchflow.plans.punch_changes import feed
 from punchflow.queries import CATCH_UP_MONTH, RUN, lake_with, tables
 
 PUNCH_COLUMNS = ["log_id", "device_id", "user_id", "log_date", "log_type", "source_created_date", "source_log_id"]
@@ -88,6 +89,13 @@ DEVICE_IMPORT_CATCH_UP_SQL = _UPSERT.format(rows=_NEW_ROWS.format(shard="shard_y
                   AND {_NUM.format(c='q.source_log_id')} > d.device_log_id)""")
 
 
+PUNCH_LOG_CHANGES_SQL = f"""
+WITH after AS ({_UPSERT.format(rows="SELECT * FROM device_logs")})
+SELECT 'delete' AS change, * FROM punch_log WHERE log_id NOT IN (SELECT log_id FROM after)
+UNION ALL
+SELECT 'insert' AS change, * FROM after WHERE log_id NOT IN (SELECT log_id FROM punch_log)"""
+
+
 def _src(spark: SparkSession, tables_dir: str):
     return tables(spark, tables_dir)
 
@@ -178,6 +186,14 @@ def device_import_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read("punch_log").select(*PUNCH_COLUMNS)
 
 
+def punch_log_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change feed after every device row was imported: what the import removed and added."""
+    src = _src(spark, tables_dir)
+    lake = lake_with(spark, src, ["punch_log"])
+    P.upsert_device_rows(lake, src.device_logs, RUN, "punch_log_changes")
+    return feed(lake).select("change", *PUNCH_COLUMNS)
+
+
 def punch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run-month shard row upserted, no mark and no page limit."""
     src = _src(spark, tables_dir)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from punchflow.operators import reports as R
 from punchflow.operators.crm import classify_pairs, current_day, previous_day, resolve_engineers
 from punchflow.operators.resolve import conflicting_keys, distinct_keys
-from punchflow.queries import RUN, tables
+from punchflow.operators.incremental import read_cursor
+from punchflow.plans.republish import republish
+from punchflow.queries import RUN, lake_with, tables
+from punchflow.queries.outbox import _CURSOR
 from punchflow.queries.roster import _ACTIVE, _EMPLOYEES
 from punchflow.queries.timeline import _DOCS
 from punchflow.queries.crm import _RESOLVED_SQL, _reason
@@ -97,6 +100,40 @@ SELECT export_day, COUNT(*) AS n_sent, COUNT(s) AS n_with_arrival, AVG(s) AS avg
 FROM j GROUP BY export_day"""
 
 
+PUNCH_DELIVERY_STATUS_SQL = f"""
+WITH k AS (SELECT COALESCE(user_id, '') AS user_id, log_date, MIN(created_date) AS first_arrival
+           FROM device_logs GROUP BY ALL),
+i AS (SELECT p.user_id, p.log_date + INTERVAL 330 MINUTE AS log_date, MAX(p.log_id) AS last_id,
+             MIN(o.created_at) AS sent_at, COUNT(o.id) > 0 AS sent
+      FROM punch_log p LEFT JOIN hr_outbox o ON o.id = p.log_id GROUP BY ALL)
+SELECT k.user_id, k.log_date, first_arrival,
+       CASE WHEN last_id IS NULL THEN 'not_imported' WHEN sent THEN 'sent' WHEN NOT regexp_matches(k.user_id, '^[567]')
+            THEN 'not_for_hr' WHEN last_id > {_CURSOR} THEN 'waiting' ELSE 'lost' END AS status, sent_at
+FROM k LEFT JOIN i ON i.user_id = k.user_id AND i.log_date = k.log_date"""
+
+REPUBLISH_REMAPPED_PUNCHES_SQL = """
+WITH m AS (SELECT sales_id AS source_id, MIN(new_e_code) AS code FROM sales_mapping GROUP BY sales_id
+           UNION SELECT employee_id, new_e_code FROM crm_mapping)
+SELECT DISTINCT code AS user_id, log_date, TIMESTAMP '2026-06-10 22:00:00' AS created_date
+FROM device_logs d JOIN m ON m.source_id = d.user_id
+WHERE device_id IS NULL AND code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM device_logs e WHERE e.user_id = code AND e.log_date = d.log_date)"""
+
+
+def punch_delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each clock punch got on its way to HR."""
+    src = tables(spark, tables_dir)
+    cursor = read_cursor(src.export_cursors, RUN.cursor_name)
+    return R.delivery_status(src.device_logs, src.punch_log, src.hr_outbox, cursor, RUN.offset_minutes)
+
+
+def republish_remapped_punches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The app punches published again under the code that their source id has got since."""
+    src = tables(spark, tables_dir)
+    lake = lake_with(spark, src, ["device_logs"])
+    return republish(lake, src.sales_mapping, src.crm_mapping, RUN).select("user_id", "log_date", "created_date")
+
+
 def distinct_mapping_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = tables(spark, tables_dir)
     return distinct_keys(src.sales_mapping, "sales_id", "sales").unionByName(

@@ -11,9 +11,10 @@ from punchflow import schemas
 from punchflow.queries import RUN, lake_with, tables
 from punchflow.queries.crm import _KEPT, _RESOLVED_SQL
 from punchflow.queries.device import PUNCH_COLUMNS, _UPSERT
+from punchflow.queries.outbox import _CURSOR, _HR
 from punchflow.queries.sales import _GROUPS_SQL
 from punchflow.sinks.lake import Lake
-from punchflow.streaming import crm_sync, first_in_last_out, outbox_export, punch_dedup, punch_import
+from punchflow.streaming import clock_to_hr, crm_sync, first_in_last_out, outbox_export, punch_dedup, punch_import
 from punchflow.streaming import timeline_ingest
 from punchflow.streaming.common import file_stream
 
@@ -29,6 +30,13 @@ SELECT * FROM device_logs r WHERE NOT EXISTS (
 STREAM_FIRST_IN_LAST_OUT_SQL = _GROUPS_SQL.format(lower="0001-01-01") + """
 SELECT employee_id, user_erp_id, punch_date, day_start_type, first_in, last_out, is_mapped FROM r"""
 
+STREAM_CLOCK_TO_HR_SQL = f"""
+SELECT emp_id, punch_date_time FROM hr_outbox
+UNION
+SELECT substr(user_id, 1, 5), log_date - INTERVAL 330 MINUTE FROM device_logs WHERE {_HR}
+UNION
+SELECT substr(user_id, 1, 5), log_date FROM punch_log WHERE log_id > {_CURSOR} AND {_HR}"""
+
 STREAM_CRM_SYNC_SQL = _RESOLVED_SQL.format(where="TRUE") + _KEPT
 
 
@@ -95,4 +103,13 @@ def stream_crm_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake.fresh(spark)
     stream = file_stream(spark, src.path("crm_pairs"), schemas.CRM_PAIRS)
     _await(crm_sync.start(lake, stream, src.crm_mapping, RUN, _checkpoint(lake, "crm_sync")))
-    return spark.read.parquet(lake.path(crm_sync.DAILY)).select(*crm_sync.KEPT_COLUMNS)
+    return lake.read("crm_daily", keep_layout=True).select(*crm_sync.KEPT_COLUMNS)
+
+
+def stream_clock_to_hr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct punches in the HR outbox once the clocks' rows went through the punch log to it."""
+    src = tables(spark, tables_dir)
+    lake = lake_with(spark, src, ["punch_log", "export_cursors", "hr_outbox"])
+    stream = file_stream(spark, src.path("device_logs"), schemas.DEVICE_LOGS)
+    _await(clock_to_hr.start(lake, stream, RUN, _checkpoint(lake, "clock_to_hr")))
+    return lake.read("hr_outbox").select("emp_id", "punch_date_time").distinct()

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchflow.functions.times import parse_timeline_time, timeline_time_status, ts_literal
+from punchflow.operators.reports import request_list
 from punchflow.plans import timeline_ingest as P
 from punchflow.queries import RUN, lake_with, tables
+from punchflow.queries.roster import TIMELINE_REQUEST_LIST_SQL
 from punchflow.sinks.lake import Lake
+from punchflow.sources.roster import active_roster, decode_roster
 from punchflow.sources.timeline import (activity_time_texts, decode_timeline, document_summary,
-                                        explode_activities, rejected_documents)
+                                        explode_activities, rejected_documents, request_ledger)
 
 # Reference SQL (DuckDB).
 _TL_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?"
@@ -140,6 +143,17 @@ FROM (SELECT DISTINCT t AS time_text FROM (SELECT a.InTime AS t FROM a UNION ALL
       WHERE t IS NOT NULL)"""
 
 
+TIMELINE_REQUEST_LEDGER_SQL = _DOCS + f""",
+r AS (SELECT *, http_status = 200 AND reason IS NULL AS usable,
+             ROW_NUMBER() OVER (PARTITION BY request_erp_id, request_date
+                                ORDER BY http_status = 200 AND reason IS NULL DESC, fetched_at DESC, fetch_id DESC) AS rn FROM s)
+SELECT q.user_erp_id, q.request_date,
+       CASE WHEN r.fetch_id IS NULL THEN 'open' WHEN r.usable THEN 'answered' ELSE 'failed' END AS state,
+       r.fetch_id, r.fetched_at, r.http_status, r.body
+FROM ({TIMELINE_REQUEST_LIST_SQL}) q
+LEFT JOIN r ON r.rn = 1 AND r.request_erp_id = q.user_erp_id AND r.request_date = q.request_date"""
+
+
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_timeline(tables(spark, tables_dir).timeline_docs)
 
@@ -166,6 +180,22 @@ def sales_rollup_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read("sales_rollup")
 
 
+def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = tables(spark, tables_dir)
+    return request_ledger(request_list(active_roster(decode_roster(src.roster_pages)), RUN.lookback_dates()), src.timeline_docs)
+
+
+def timeline_request_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request of the look-back days with its latest landed response, if any."""
+    return _ledger(spark, tables_dir)
+
+
+def timeline_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed responses that answer the look-back days' requests, in the landing table's shape."""
+    return _ledger(spark, tables_dir).where("state = 'answered'").select(
+        "fetch_id", F.col("user_erp_id").alias("request_erp_id"), "request_date", "fetched_at", "http_status", "body")
+
+
 def parse_multi_format_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct activity time text: valid, missing or invalid, and its value."""
     texts = activity_time_texts(tables(spark, tables_dir).timeline_docs).distinct()

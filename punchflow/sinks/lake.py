@@ -51,6 +51,15 @@ COMMITTED = "_COMMITTED"
 REWRITES = "_rewrites"
 DONE = ".done"
 
+# Columns that jobs keep for themselves; readers don't see them.
+HIDDEN: dict[str, list[T.StructField]] = {
+    "punch_log": [T.StructField("stream", T.StringType())],  # the stream that last confirmed the row
+    "daily_tasks": [T.StructField("fetch_id", T.LongType())],  # the response that an activity came from
+    "crm_daily": [T.StructField("punch_date", T.DateType()), T.StructField("is_mapped", T.BooleanType()),
+                  T.StructField("batch", T.StringType())],  # the stream's batch that added the row
+    "crm_rejects": [T.StructField("batch", T.StringType())],
+}
+
 # Layout columns derived from the data, added on write and dropped on read.
 DERIVED: dict[str, dict[str, callable]] = {
     "punch_log": {"log_day": lambda: F.to_date("log_date")},
@@ -72,6 +81,8 @@ EXTRA_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("day_start_type", T.LongType()), T.StructField("punch_date", T.DateType()),
         T.StructField("user_erp_id", T.StringType()), T.StructField("first_in", schemas.TS),
         T.StructField("last_out", schemas.TS)]),
+    "punch_log_changes": T.StructType(
+        [T.StructField("change", T.StringType())] + schemas.PUNCH_LOG.fields + [T.StructField("import_id", T.StringType())]),
     "sequences": T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.LongType())]),
     "timeline_ingested": T.StructType([T.StructField("fetch_id", T.LongType())]),
     "timeline_rejects": T.StructType([
@@ -116,7 +127,7 @@ class Lake:
         base = schemas.TABLES.get(name) or EXTRA_SCHEMAS.get(name)
         if base is None:
             raise KeyError(f"no declared schema for table {name!r}")
-        fields = list(base.fields)
+        fields = list(base.fields) + HIDDEN.get(name, [])
         for col in PARTITIONS.get(name, []):
             if col not in base.fieldNames():
                 fields.append(T.StructField(col, T.DateType()))
@@ -162,7 +173,7 @@ class Lake:
         else:
             df = self.spark.read.schema(schema).parquet(self.path(name))
         if not keep_layout:
-            drop = [c for c in DERIVED.get(name, {})]
+            drop = [*DERIVED.get(name, {}), *(field.name for field in HIDDEN.get(name, []))]
             df = df.drop(*drop)
         # Parquet puts partition columns last; give them back their declared place.
         return df.select(*[c for c in schema.fieldNames() if c in df.columns])
@@ -194,6 +205,8 @@ class Lake:
             self.replace("sequences", self.read("sequences").where(~own))
 
     def append(self, name: str, df: DataFrame) -> None:
+        """Add rows.  A rewrite left open is finished first, as it would take the new rows away later."""
+        self.finish_rewrites(name)
         self._writer(name, df, "append").parquet(self.path(name))
 
     def stage(self, df: DataFrame, label: str = "stage") -> DataFrame:

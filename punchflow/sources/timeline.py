@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punchflow import schemas
@@ -21,16 +21,20 @@ from punchflow.sources.roster import is_one_json_value
 REQUEST_COLUMNS = ("fetch_id", "request_erp_id", "request_date", "fetched_at", "http_status")
 
 
-def decode_timeline(docs: DataFrame) -> DataFrame:
-    """Decode each response; adds ``doc``, ``accepted`` and ``reason``.
+def is_json_object(body: str) -> Column:
+    """Whether a text holds one JSON object and nothing after it."""
+    return F.json_object_keys(body).isNotNull() & is_one_json_value(body)
+
+
+def decode_timeline(docs: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Decode each response; adds ``doc``, ``accepted`` and ``reason``, and keeps the columns ``also``.
 
     reason is 'not_json' when the body is not a JSON object, 'bad_time' when
     some activity time is malformed, and null for accepted documents.
     """
-    keep = [c for c in REQUEST_COLUMNS if c in docs.columns]
-    is_object = F.json_object_keys("body").isNotNull() & is_one_json_value("body")
+    keep = [c for c in (*REQUEST_COLUMNS, *also) if c in docs.columns]
     doc = F.from_json("body", schemas.TIMELINE_PAYLOAD)
-    staged = docs.select(*keep, is_object.alias("_is_object"), doc.alias("doc"))
+    staged = docs.select(*keep, is_json_object("body").alias("_is_object"), doc.alias("doc"))
     bad = F.coalesce(
         F.exists("doc.UserTimelineDay",
                  lambda a: timeline_time_is_bad(a["InTime"]) | timeline_time_is_bad(a["OutTime"])),
@@ -92,9 +96,10 @@ TASK_COLUMNS = ("user_erp_id", "punch_date", "transaction_id", "day_start_type",
 
 
 def activities_to_tasks(activities: DataFrame, run_ts: dt.datetime | None = None,
-                        offset_minutes: int = SITE_OFFSET_MINUTES) -> DataFrame:
-    """Task rows: times parsed and shifted to stored time, plus audit times."""
+                        offset_minutes: int = SITE_OFFSET_MINUTES, also: tuple[str, ...] = ()) -> DataFrame:
+    """Task rows: times parsed and shifted to stored time, plus audit times and the columns ``also``."""
     cols = [
+        *also,
         "user_erp_id", "punch_date", "transaction_id", "day_start_type",
         to_stored_time(parse_timeline_time("in_time_text"), offset_minutes).alias("in_time"),
         to_stored_time(parse_timeline_time("out_time_text"), offset_minutes).alias("out_time"),
@@ -107,8 +112,28 @@ def activities_to_tasks(activities: DataFrame, run_ts: dt.datetime | None = None
 
 
 def activity_time_texts(docs: DataFrame) -> DataFrame:
-    """Every InTime and OutTime string of every JSON-object body (with repeats)."""
-    decoded = docs.where(F.json_object_keys("body").isNotNull()).select(
-        F.explode(F.from_json("body", schemas.TIMELINE_PAYLOAD)["UserTimelineDay"]).alias("a"))
-    return decoded.select(F.explode(F.array("a.InTime", "a.OutTime")).alias("time_text")).where(
-        F.col("time_text").isNotNull())
+    """Every InTime and OutTime of every JSON-object body that is a JSON string (with repeats)."""
+    days = F.try_variant_get(F.try_parse_json("body"), "$.UserTimelineDay", "array<variant>")
+    times = docs.where(is_json_object("body")).select(F.explode(days).alias("a")).select(F.explode(F.array(
+        *(F.try_variant_get("a", f"$.{name}", "variant") for name in ("InTime", "OutTime")))).alias("time"))
+    return times.where(F.schema_of_variant("time") == "STRING").select(F.try_variant_get("time", "$", "string").alias("time_text"))
+
+
+def request_ledger(requests: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each request with its latest landed response: ``state`` is 'answered', 'failed' or 'open'.
+
+    A response answers if its status is 200 and it can be decoded; the latest such one
+    is shown, or the latest of all if none does.  Each map task passes on one response a request.
+    """
+    landed = decode_timeline(docs, also=("body",))
+    usable = (F.col("http_status") == 200) & F.col("accepted")
+    latest = landed.groupBy(F.col("request_erp_id").alias("user_erp_id"), "request_date").agg(F.max(F.struct(
+        F.coalesce(usable, F.lit(False)).alias("usable"), "fetched_at", "fetch_id", "http_status", "body")).alias("r"))
+    state = F.when(F.col("r").isNull(), "open").when(F.col("r.usable"), "answered").otherwise("failed")
+    return requests.join(latest, ["user_erp_id", "request_date"], "left").select(
+        "user_erp_id", "request_date", state.alias("state"), "r.fetch_id", "r.fetched_at", "r.http_status", "r.body")
+
+
+def still_to_fetch(ledger: DataFrame) -> DataFrame:
+    """The requests that the next run must send (again)."""
+    return ledger.where("state != 'answered'").select("user_erp_id", "request_date")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -46,6 +48,11 @@ def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
     return writer.start()
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the query of this checkpoint; it survives restarts."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Consume all available input, then stop; errors are raised."""
     q = run(writer, checkpoint, available_now=True)

@@ -1,16 +1,13 @@
 """Continuous import of clock punches into the punch log.
 
-The stream keeps one winner per (user, punch time) in keyed state: a
-streaming ``max_by`` over the source id, emitted in update mode.  Each
-micro-batch therefore carries, for every key it touched, the highest source
-id seen so far, whatever order the rows arrived in; ``foreachBatch`` merges
-those winners into the punch log exactly like the batch import.  A replayed
-batch finds its rows already identical in the punch log and changes nothing.
-
-State holds one small row per key and is kept for the life of the
-checkpoint: the winner must be remembered for a re-upload arriving at any
-later time, so no watermark evicts it (a watermark would also drop rows
-arriving after it).  Large deployments use the RocksDB state store provider.
+Each micro-batch is reduced to one winner per (user, punch time) and merged like a
+batch import.  The stream puts its name on the rows that it adds or confirms.  When
+an older upload of such a punch arrives later, the source ids decide, so the result
+is the same for any order of batches and no state has to be kept beside the log.
+
+A batch's changes are recorded under the stream's name and the batch's number before
+they are applied.  A batch that is replayed after a stop applies the recorded ones, with the
+same log ids.
 """
 
 from __future__ import annotations
@@ -19,21 +16,26 @@ from pyspark.sql import DataFrame
 
 from punchflow.config import RunConfig
 from punchflow.operators.upsert import device_rows_to_punches, latest_per_key
-from punchflow.plans.device_import import upsert_winners
+from punchflow.plans import punch_changes
 from punchflow.sinks.lake import Lake
-from punchflow.streaming.common import run
+from punchflow.streaming.common import run, stream_id
 
 
-def winners_stream(device_stream: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Per touched key, the highest-source-id punch seen so far (update mode)."""
-    return latest_per_key(device_rows_to_punches(device_stream, cfg.offset_minutes))
+def merge_batch(lake: Lake, batch: DataFrame, batch_id: int, cfg: RunConfig, checkpoint: str) -> str:
+    """Merge one micro-batch of device rows; returns the import's id in the change feed."""
+    stream = stream_id(lake.spark, checkpoint)
+    import_id = f"{stream}-{batch_id}"
+    lake.finish_rewrites("punch_log")
+    if not punch_changes.is_recorded(lake, import_id):
+        winners = latest_per_key(device_rows_to_punches(batch, cfg.offset_minutes))
+        punch_changes.record(lake, lake.stage(winners, f"stream-import-{batch_id}"), import_id, "stream_punch_import", stream)
+    punch_changes.apply(lake, import_id, stream)
+    lake.clean_staging()
+    return import_id
 
 
 def start(lake: Lake, device_stream: DataFrame, cfg: RunConfig, checkpoint: str,
           available_now: bool = True):
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_winners(lake, lake.stage(batch, f"stream-import-{batch_id}"), "stream_punch_import")
-
-    writer = winners_stream(device_stream, cfg).writeStream.outputMode("update").foreachBatch(
-        merge_batch)
+    writer = device_stream.writeStream.foreachBatch(
+        lambda batch, batch_id: merge_batch(lake, batch, batch_id, cfg, checkpoint) and None)
     return run(writer, checkpoint, available_now)

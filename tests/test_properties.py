@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from punchflow.operators.resolve import resolve_ids
 from punchflow.operators.sequence import number_rows
-from punchflow.operators.upsert import PUNCH_COLUMNS, VALUE_COLUMNS, merge
+from punchflow.operators.upsert import PUNCH_COLUMNS, VALUE_COLUMNS, classify
 from punchflow.streaming.punch_dedup import drop_reuploads
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -33,6 +33,13 @@ def _model_merge(existing, winners, base):
     return sorted(kept, key=str) + [(base + i + 1, *w[:6]) for i, w in enumerate(fresh)]
 
 
+def merge(existing, winners, base):
+    """(rows that stay, new rows with ids) after the upsert."""
+    rows = classify(existing, winners)
+    fresh = number_rows(rows.where("change = 'insert'").drop("log_id"), ["_source_id"], "log_id", base=base)
+    return rows.where("change = 'keep'").select(*PUNCH_COLUMNS), fresh.select(*PUNCH_COLUMNS)
+
+
 @SETTINGS
 @given(existing=st.lists(st.tuples(USERS, TIMES, st.sampled_from(["in", "out", None])), max_size=8),
        incoming=st.lists(st.tuples(USERS, TIMES, st.sampled_from(["in", "out", None])), max_size=8))
