@@ -145,7 +145,7 @@ def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents, which have ``members`` and ``order``, with ``copies``: how often the mix takes each."""
     more = (_bucket(F.col("order")) < F.col("cut")) | (F.col("order") <= F.coalesce("last", F.lit(-(1 << 63))))
     return documents.join(plan, "members").withColumn(
-        "copies", F.col("whole") + F.coalesce(more, F.lit(False)).cast("long")).drop("whole", "cut", "last")
+        "copies", F.least(F.col("whole") + F.coalesce(more, F.lit(False)).cast("long"), F.lit(MOST_COPIES))).drop("whole", "cut", "last")
 
 
 def sources_mixed(documents: DataFrame, size: Column, source: str = "source") -> tuple[DataFrame, DataFrame, dict, dict]:
@@ -163,7 +163,7 @@ def sources_mixed(documents: DataFrame, size: Column, source: str = "source") ->
 
 
 def mixed(documents: DataFrame, size: Column, source: str = "source") -> DataFrame:
-    """The documents as often as the mix takes them, columns unchanged."""
+    """The documents as often as the mix takes them, columns unchanged; those without words may come up to three times."""
     _, plan, _, _ = sources_mixed(documents, size, source)
     rows = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row"),
                             F.array(F.col(source).cast("string")).alias("members"), seeded_order(F.col("doc_id")).alias("order"))

@@ -92,11 +92,11 @@ def _texts(parsed: Sequence) -> tuple[set[str] | None, list[set[str]]]:
 
 
 def trigram_query(pattern: str) -> list[Clause]:
-    """Clauses that a text must all meet to match; none if any text might.  Letters count in lower case."""
+    """Clauses that a text must all meet to match; none if any text might.  ASCII letters count in lower case."""
     exact, needed = _texts(_parser.parse(pattern))
     clauses = []
     for texts in [exact] if exact is not None else needed:
-        ways = frozenset(frozenset(t[i:i + 3] for i in range(len(t) - 2)) for t in (x.lower().encode() for x in texts))
+        ways = frozenset(frozenset(t[i:i + 3] for i in range(len(t) - 2)) for t in (x.encode().lower() for x in texts))
         if all(ways):
             clauses.append(ways)
     return clauses

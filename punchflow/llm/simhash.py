@@ -227,7 +227,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", shingle_words: int
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents that name their duplicate group: one of each, the smallest doc_id.
 
-    Columns stay as they are.  Rows that repeat one doc_id stand or go together.
+    Columns stay as they are.  Rows that repeat one doc_id stand or go together,
+    and rows without a doc_id all stay.
     """
     copies = near_duplicates(documents, shingle_words=shingle_words, max_bits=max_bits)
     dropped = counted_for_join(copies.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct())
