@@ -18,6 +18,7 @@ import struct
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -175,7 +176,8 @@ class Encoder:
         split = COARSE_PIECES if any(map(text.__contains__, self.joining)) else FINE_PIECES
         pieces = split.findall(text) if self.by_piece else [text]
         if len(self.memory) > MEMORY_PIECES:
-            self.memory.clear()
+            # The most frequent pieces are mostly those that came first.
+            self.memory = dict(islice(self.memory.items(), MEMORY_PIECES // 2))
         new = list(set(pieces).difference(self.memory))
         for piece, found in zip(new, self._ids(new)):
             self.memory[piece] = array("I", found).tobytes()
