@@ -12,6 +12,9 @@ from punchflow.functions.ids import has_hr_prefix, id_as_number
 from punchflow.functions.times import ts_literal
 from punchflow.operators.sequence import number_rows
 
+# Ranges that ids are counted by in one pass of the search for a page's end.
+ID_RANGES = 1000
+
 DEVICE_COLUMNS = ("device_log_id", "device_id", "user_id", "log_date", "log_type", "created_date")
 
 
@@ -36,18 +39,47 @@ def mark_value(punch_log: DataFrame, month_start: dt.date) -> int:
     return int(high_water_mark(punch_log, month_start).first()["mark"])
 
 
+def page_end(rows: DataFrame, n: int, id_col: str = "device_log_id") -> int | None:
+    """The id at which the ``n`` smallest ids end; None if there are no more than ``n`` rows.
+
+    Ids are counted by ranges, and the range that holds the end is divided again until
+    it is a single id.  Only the counts of one division reach the driver at a time.
+    """
+    bounds = rows.agg(F.min(id_col).alias("low"), F.max(id_col).alias("high"), F.count(id_col).alias("n")).first()
+    if bounds["n"] <= n:
+        return None
+    low, high, before = bounds["low"], bounds["high"], 0
+    while low < high:
+        width = (high - low) // ID_RANGES + 1
+        part = F.expr(f"({id_col} - {low}L) div {width}").alias("part")
+        counts = rows.where(F.col(id_col).between(low, high)).groupBy(part).count().collect()
+        for row in sorted(counts):
+            if before + row["count"] >= n:
+                break
+            before += row["count"]
+        low, high = low + row["part"] * width, min(high, low + (row["part"] + 1) * width - 1)
+    return low
+
+
 def page_above(rows: DataFrame, mark: int, page_size: int | None = IMPORT_PAGE_SIZE,
                id_col: str = "device_log_id") -> DataFrame:
-    """The ``page_size`` smallest ids above the mark (a bounded top-N).
+    """The ``page_size`` smallest ids above the mark.
 
     ``page_size`` None reads every row above the mark, unordered.
     """
     above = rows.where(F.col(id_col) > F.lit(mark))
-    return above if page_size is None else above.orderBy(id_col).limit(page_size)
+    return above if page_size is None else smallest_ids(above, page_size, id_col)
 
 
 def smallest_ids(rows: DataFrame, n: int, id_col: str = "device_log_id") -> DataFrame:
-    return rows.orderBy(id_col).limit(n)
+    """The ``n`` rows with the smallest ids.
+
+    Rows beyond the page's end are filtered out where they are read, so that no task
+    gets more than the page (and rows that share its last id), however many tasks read.
+    """
+    end = page_end(rows, n, id_col)
+    within = rows if end is None else rows.where(F.col(id_col) <= F.lit(end))
+    return within.orderBy(id_col).limit(n)
 
 
 def numbered_page(page: DataFrame, id_col: str = "device_log_id") -> DataFrame:

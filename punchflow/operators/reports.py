@@ -28,24 +28,33 @@ def daily_punch_summary(punch_log: DataFrame, offset_minutes: int = SITE_OFFSET_
                  F.count(F.lit(1)).alias("n_punches")))
 
 
-def imported_source_ids(punch_log: DataFrame) -> DataFrame:
-    """Distinct device row ids the punch log already holds (numeric source ids)."""
-    return (punch_log.select(id_as_number("source_log_id").alias("_imported_id"))
-            .where(F.col("_imported_id").isNotNull()).distinct())
+def imported_ids(punch_log: DataFrame) -> DataFrame:
+    """The device row ids that the punch log holds, as one bitmap for each range of 32,768 ids.
+
+    Bitmaps are built before the shuffle, so that it carries bits and not ids.
+    """
+    ids = punch_log.select(id_as_number("source_log_id").alias("_id")).where("_id is not null")
+    return ids.groupBy(F.bitmap_bucket_number("_id").alias("_range")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_id")).alias("_bits"))
+
+
+def _with_import(device_rows: DataFrame, punch_log: DataFrame) -> DataFrame:
+    """Device rows with ``_imported``: whether their id is a numeric punch-log source id."""
+    joined = device_rows.join(imported_ids(punch_log), F.bitmap_bucket_number("device_log_id") == F.col("_range"), "left")
+    at = F.bitmap_bit_position("device_log_id")
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(bitmap_bit_position(device_log_id) div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return joined.withColumn("_imported", F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop("_range", "_bits")
 
 
 def not_imported(device_rows: DataFrame, punch_log: DataFrame) -> DataFrame:
     """Device rows whose id is no numeric punch-log source id."""
-    ids = imported_source_ids(punch_log)
-    return device_rows.join(ids, device_rows["device_log_id"] == ids["_imported_id"], "left_anti")
+    return _with_import(device_rows, punch_log).where(~F.col("_imported")).drop("_imported")
 
 
 def import_gap_report(device_logs: DataFrame, punch_log: DataFrame) -> DataFrame:
-    ids = imported_source_ids(punch_log).withColumn("_hit", F.lit(True))
-    joined = device_logs.select("device_log_id", *SHARD).join(
-        ids, F.col("device_log_id") == F.col("_imported_id"), "left_outer")
-    missing = F.col("_hit").isNull()
-    return joined.groupBy(*SHARD).agg(
+    """Per monthly shard: its rows, those that never reached the punch log, and their range of ids."""
+    missing = ~F.col("_imported")
+    return _with_import(device_logs.select("device_log_id", *SHARD), punch_log).groupBy(*SHARD).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(missing).alias("n_missing"),
         F.min(F.when(missing, F.col("device_log_id"))).alias("min_missing_id"),

@@ -17,6 +17,7 @@ import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from punchflow.config import RunConfig
 from punchflow.operators.incremental import backlog, read_cursor
@@ -42,7 +43,9 @@ def start(lake: Lake, punch_stream: DataFrame, cfg: RunConfig, checkpoint: str,
         written_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         batch_cfg = replace(cfg, run_ts=written_at)
         staged = lake.stage(batch, f"stream-outbox-{batch_id}")
-        append_to_outbox(lake, staged, batch_cfg, above=start_after)
+        first = staged.agg(F.min("log_id")).first()[0]
+        if first is not None:
+            append_to_outbox(lake, staged, batch_cfg, above=first - 1)
         lake.clean_staging()
 
     return run(eligible.writeStream.foreachBatch(export_batch), checkpoint, available_now)
