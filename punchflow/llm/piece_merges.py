@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,9 @@ WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 #: Characters of a text that are split into words at once, and of the new words that are merged at once.
 BLOCK_CHARS = 1 << 20
 #: Words whose ids a task remembers, and the longest of them.
-MEMORY_WORDS, LONGEST_REMEMBERED = 400_000, 64
+MEMORY_WORDS, LONGEST_REMEMBERED = 250_000, 64
+#: Documents that go in and out at once.
+BLOCK_ROWS = 500
 NO_PAIR = np.iinfo(np.int32).max
 IDS = "doc_id long, ids binary"
 TEXTS = "doc_id long, ids binary, decoded string"
@@ -145,7 +148,8 @@ class Merges:
         parts = [[self.library.bos_id().to_bytes(4, "little")] for _ in texts]
         for rows, lists in self._blocks(texts):
             if len(self.memory) > MEMORY_WORDS:
-                self.memory.clear()
+                # The most frequent words are mostly those that came first.
+                self.memory = dict(islice(self.memory.items(), MEMORY_WORDS // 2))
             new = list(set().union(*lists).difference(self.memory))
             self.memory.update(zip(new, self._encode_words(new)))
             for row, words in zip(rows, lists):
@@ -163,6 +167,11 @@ def merges(model: bytes) -> Merges:
     return Merges(model)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices, so that a task holds few texts with their ids at a time."""
+    return (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, batch.num_rows, BLOCK_ROWS))
+
+
 def encode_texts(documents: DataFrame, model: str, text: str = "text") -> DataFrame:
     """``doc_id, ids`` of every document: its ids with begin and end id, as little-endian 32-bit numbers.
 
@@ -175,9 +184,9 @@ def encode_texts(documents: DataFrame, model: str, text: str = "text") -> DataFr
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = merges(content.value).encode
-        for batch in batches:
-            ids = encode([text or "" for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        for part in _parts(batches):
+            ids = encode([text or "" for text in part.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                             F.col(text).cast("string").alias("text")).mapInArrow(encoded, IDS)
@@ -189,10 +198,10 @@ def decode_ids(rows: DataFrame, model: str) -> DataFrame:
         content = rows.sparkSession.sparkContext.broadcast(file.read())
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = merges(content.value).library.decode
-        for batch in batches:
-            texts = [decode(np.frombuffer(value.as_py(), "<u4").tolist()) for value in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())],
+        decode = SentencePieceProcessor(model_proto=content.value).decode
+        for part in _parts(batches):
+            texts = [decode(np.frombuffer(value.as_py(), "<u4").tolist()) for value in part.column("ids")]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())],
                                              ["doc_id", "ids", "decoded"])
 
     return rows.select("doc_id", "ids").mapInArrow(decoded, TEXTS)
