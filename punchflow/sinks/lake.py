@@ -123,11 +123,11 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def schema(self, name: str) -> T.StructType:
+    def schema(self, name: str, hidden: bool = False) -> T.StructType:
         base = schemas.TABLES.get(name) or EXTRA_SCHEMAS.get(name)
         if base is None:
             raise KeyError(f"no declared schema for table {name!r}")
-        fields = list(base.fields) + HIDDEN.get(name, [])
+        fields = list(base.fields) + (HIDDEN.get(name, []) if hidden else [])
         for col in PARTITIONS.get(name, []):
             if col not in base.fieldNames():
                 fields.append(T.StructField(col, T.DateType()))
@@ -164,7 +164,7 @@ class Lake:
         return None
 
     def read(self, name: str, keep_layout: bool = False) -> DataFrame:
-        schema = self.schema(name)
+        schema = self.schema(name, hidden=True)
         snapshot = self.current_snapshot(name) if name in SNAPSHOT_TABLES else None
         if snapshot is not None:
             df = self.spark.read.schema(schema).parquet(snapshot)
@@ -180,7 +180,7 @@ class Lake:
 
     # -- writes -----------------------------------------------------------
     def _writer(self, name: str, df: DataFrame, mode: str):
-        cols = [c for c in self.schema(name).fieldNames() if c in df.columns or c in DERIVED.get(name, {})]
+        cols = [c for c in self.schema(name, hidden=True).fieldNames() if c in df.columns or c in DERIVED.get(name, {})]
         df = self.with_layout(name, df).select(*cols)
         parts = PARTITIONS.get(name, [])
         if parts:
