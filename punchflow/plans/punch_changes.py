@@ -10,13 +10,15 @@ Readers such as the HR export take the changes instead of the whole log.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from punchflow.operators.sequence import number_rows
-from punchflow.operators.upsert import PUNCH_COLUMNS, classify, max_log_id
+from punchflow.operators.upsert import PUNCH_COLUMNS, VALUE_COLUMNS, classify, max_log_id
 from punchflow.plans.common import RunReport
 from punchflow.sinks.lake import Lake
 
@@ -63,12 +65,21 @@ def record(lake: Lake, winners: DataFrame, import_id: str, job: str, stream: str
     touched = punch_log.where(F.col("log_day").isin([r["d"] for r in per_day]))
     changes = lake.stage(classify(touched, winners, stream).where("change != 'keep'"), "changes")
     inserts = changes.where("change = 'insert'").drop("log_id")
+    returned = None
+    if stream and lake.exists(FEED):
+        # A row that an older upload replaced before comes back under its own id.
+        removed = lake.read(FEED).where((F.col("change") == "delete") & F.col("import_id").startswith(stream)
+                                        & F.to_date("log_date").isin([r["d"] for r in per_day])).select("log_id", *VALUE_COLUMNS)
+        same = reduce(and_, (inserts[c].eqNullSafe(removed[c]) for c in VALUE_COLUMNS))
+        returned = inserts.join(removed, same).select(inserts["change"], removed["log_id"], *(inserts[c] for c in VALUE_COLUMNS))
+        inserts = inserts.join(removed, same, "left_anti")
     n_inserts = inserts.count()
     base = lake.reserve_ids("punch_log.log_id", n_inserts, lambda: max_log_id(punch_log))
     numbered = number_rows(inserts, ["_source_id"], "log_id", base=base)
     columns = ["change", *PUNCH_COLUMNS]
-    changes.where("change != 'insert'").select(columns).unionByName(numbered.select(columns)).write.mode(
-        "overwrite").parquet(_folder(lake, import_id))
+    found = changes.where("change != 'insert'").select(columns).unionByName(numbered.select(columns))
+    found = found if returned is None else found.unionByName(returned)
+    found.write.mode("overwrite").parquet(_folder(lake, import_id))
     report.skipped = report.total - n_inserts
     report.extra = {"inserted": n_inserts, "keys": sum(int(r["keys"]) for r in per_day), "base_log_id": base}
     return report
