@@ -111,3 +111,22 @@ def conflicting_keys(mapping: DataFrame, key: str, label: str, code: str = "new_
              .agg(F.sort_array(F.collect_list(code)).alias("codes")))
     return (codes.withColumn("n_codes", F.size("codes").cast("bigint")).where(F.col("n_codes") >= 2)
             .select(F.lit(label).alias("mapping"), "source_id", "n_codes", "codes"))
+
+
+def near_key(text: Column | str) -> Column:
+    """A key without outer spaces and with A to Z in lower case; all other characters count."""
+    return F.translate(F.trim(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def suggested_codes(rows: DataFrame, source_key: str, mapping: DataFrame, mapping_key: str, system: str,
+                    code: str = "new_e_code") -> DataFrame:
+    """Codes for ids without a mapping row that equal a key but for case and outer spaces.
+
+    One row for each id and code, with the number of rows that carry the id.  Rows are
+    counted per id first, so the joins see distinct ids only.
+    """
+    ids = rows.where(F.col(source_key).isNotNull()).groupBy(F.col(source_key).alias("source_id")).agg(F.count("*").alias("n_rows"))
+    keys = mapping.select(F.col(mapping_key).alias("source_id"))
+    near = mapping.where(F.col(code).isNotNull()).select(near_key(mapping_key).alias("_near"), F.col(code).alias("employee_id")).distinct()
+    return (ids.join(keys, "source_id", "left_anti").withColumn("_near", near_key("source_id")).where("_near != ''")
+            .join(near, "_near").select(F.lit(system).alias("system"), "source_id", "employee_id", "n_rows"))

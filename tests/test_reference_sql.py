@@ -6,7 +6,7 @@ import pytest
 
 from support import data_path, normalise
 
-MODULES = ["sales", "crm", "device", "outbox", "roster", "timeline", "reports", "streams"]
+MODULES = ["sales", "crm", "device", "outbox", "roster", "timeline", "reports", "staff", "streams"]
 
 
 def _pairs():
