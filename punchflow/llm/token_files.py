@@ -16,12 +16,13 @@ import os
 import re
 import struct
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,8 +35,11 @@ HEAD, FOOTER = struct.Struct("<IBHH"), struct.Struct("<QQQ4s")
 MARK = b"PFR1"
 #: Stands for a null doc_id.
 NO_ID = -(1 << 63)
-#: Pieces of text whose ids a task remembers, and ids it decodes at once.
+#: Pieces of text whose ids a task remembers, the longest of them in characters, and blocks it reads at once.
 MEMORY_PIECES = 400_000
+LONGEST_KEPT = 100
+#: Bytes of text that a task encodes at once.
+PORTION_BYTES = 16 << 20
 READ_BLOCKS = 256
 MANIFEST = "file string, first long, documents long, tokens long"
 TOKENS = "doc_id long, start long, ids binary"
@@ -43,6 +47,7 @@ TOKENS = "doc_id long, start long, ids binary"
 #: Pieces that a byte-level tokenizer treats on their own: a run of letters and digits
 #: with the white space before it, or what lies between two of these.
 FINE_PIECES = re.compile(r"\s?[^\W_]+|(?:\s(?![^\W_])|[^\w\s]|_)+")
+WORD = re.compile(r"[^\W_]*")
 #: The same for texts with characters that may join a word to its neighbours: pieces end
 #: before a space that a visible character follows.
 COARSE_PIECES = re.compile(r"(?s:.)[^ ]*(?: (?!\S)[^ ]*)*")
@@ -143,48 +148,91 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+class Memory(dict):
+    """What a function returns for a text, kept for texts that are not long; when full, the half that came first stays."""
+
+    def __init__(self, of: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.of = of
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.of(text)
+        if len(text) <= LONGEST_KEPT:
+            if len(self) >= MEMORY_PIECES:
+                # The most frequent pieces are mostly those that came first.
+                for late in list(islice(self, MEMORY_PIECES // 2, None)):
+                    del self[late]
+            self[text] = found
+        return found
+
+
 class Encoder:
     """Encodes whole texts with a tokenizer, remembering the ids of frequent pieces.
 
     Byte-level tokenizers never join a word with the one after the next space, so
-    a text's ids are those of its pieces in a row.  Other tokenizers get whole texts.
+    a text's ids are those of its pieces in a row.  Most texts are cut at their spaces
+    alone; each different part is then cut further once for a portion of texts.  Other tokenizers get
+    whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         before = re.sub(r"\s", "", str(self.tokenizer.pre_tokenizer))
         added = self.tokenizer.get_added_tokens_decoder().values()
-        self.joining = [*JOINING, *(token.content for token in added)]
+        self.joins = re.compile("|".join(map(re.escape, [*JOINING, *(token.content for token in added)]))).search
         self.by_piece = (self.tokenizer.normalizer is None and before.startswith("ByteLevel(add_prefix_space=False")
                          and "use_regex=False" not in before
                          and not any(token.lstrip or token.rstrip or " " in token.content for token in added))
-        self.memory: dict[str, bytes] = {}
         self.of_word = self.tokenizer.model.tokenize
-
-    def _ids(self, pieces: list[str]) -> Iterator[list[int]]:
-        """The ids of each piece; a byte-level tokenizer takes a word with a space before it as one, so its model suffices."""
-        words = [self.by_piece and piece.removeprefix(" ").isalpha() for piece in pieces]
-        others = iter(self.tokenizer.encode_batch_fast([p for p, word in zip(pieces, words) if not word], add_special_tokens=False))
-        for piece, word in zip(pieces, words):
-            if word:
-                chars = piece.replace(" ", BYTE_CHARS[32]) if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARS)
-                yield [token.id for token in self.of_word(chars)]
-            else:
-                yield next(others).ids
-
-    def encode(self, text: str) -> np.ndarray:
-        split = COARSE_PIECES if any(map(text.__contains__, self.joining)) else FINE_PIECES
-        pieces = split.findall(text) if self.by_piece else [text]
-        if len(self.memory) > MEMORY_PIECES:
-            # The most frequent pieces are mostly those that came first.
-            self.memory = dict(islice(self.memory.items(), MEMORY_PIECES // 2))
-        new = list(set(pieces).difference(self.memory))
-        for piece, found in zip(new, self._ids(new)):
-            self.memory[piece] = array("I", found).tobytes()
-        ids = b"".join(map(self.memory.__getitem__, pieces))
+        self.pieces, self.words = Memory(self._piece), Memory(lambda word: self._piece(f" {word}"))
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of one piece; a byte-level tokenizer takes a word with a space before it as one, so its model suffices."""
+        if piece.removeprefix(" ").isalpha():
+            chars = piece.replace(" ", BYTE_CHARS[32]) if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARS)
+            return array("I", [token.id for token in self.of_word(chars)]).tobytes()
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
+    def _by_piece(self, text: str) -> bytes:
+        split = COARSE_PIECES if self.joins(text) else FINE_PIECES
+        return b"".join(map(self.pieces.__getitem__, split.findall(text)))
+
+    def _after_space(self, part: str) -> bytes:
+        """The ids of a space and the part of a text that follows it, up to the next space."""
+        if part.isalpha():
+            return self.words[part]
+        word = WORD.match(part)[0]
+        if not word.isalpha() or self.joins(part):
+            return self._by_piece(f" {part}")
+        return self.words[word] + b"".join(map(self.pieces.__getitem__, FINE_PIECES.findall(part, len(word))))
+
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The ids of each text; each different part between spaces is looked up once."""
         if not self.by_piece:
-            self.memory.clear()
-        return np.frombuffer(ids, "<u4")
+            return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        split = pc.split_pattern(texts, " ")
+        starts, parts = split.offsets.to_numpy(), split.values.dictionary_encode()
+        known, which = parts.dictionary.to_pylist(), parts.indices.to_numpy().astype(np.int64)
+        # White space in a row belongs together, so texts that have some are not cut at spaces.
+        in_row = np.array([not part or part[0].isspace() for part in known], bool)
+        uncut = np.logical_or.reduceat(in_row[which], starts[:-1])
+        found = [b"" if skip else self._after_space(part) for part, skip in zip(known, in_row.tolist())]
+        # No space comes before a text's first part.
+        found += [self._by_piece(texts[row].as_py() if whole else known[first])
+                  for row, (first, whole) in enumerate(zip(which[starts[:-1]].tolist(), uncut.tolist()))]
+        which[np.repeat(uncut, np.diff(starts))] = len(found)
+        which[starts[:-1]] = np.arange(len(known), len(found))
+        ids = pa.array([*found, b""], pa.large_binary()).take(pa.array(which))
+        ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1, 8 * ids.offset)[starts] // 4
+        return np.split(np.frombuffer(ids.buffers()[2] or b"", "<u4", ends[-1]), ends[1:-1])
+
+
+def in_portions(texts: pa.StringArray) -> Iterator[pa.StringArray]:
+    """The texts in order, in slices of about ``PORTION_BYTES``; a longer text may end a slice of its own."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // PORTION_BYTES)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield texts[start:end]
 
 
 def write_tokens(documents: DataFrame, tokenizer: str, folder: str, text: str = "text", end_id: int = 0) -> DataFrame:
@@ -205,10 +253,11 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, text: str =
             if writer is None and batch.num_rows:
                 out = files[0].open_output_stream(f"{files[1]}/{name}", compression=None)
                 writer = TokenWriter(out)
-            for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.concatenate([encode(value.as_py() or ""), end])
-                writer.add(doc_id, ids)
-                tokens += len(ids)
+            if batch.num_rows:
+                texts = batch.column("text").fill_null("")
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), chain.from_iterable(map(encode, in_portions(texts)))):
+                    writer.add(doc_id, np.concatenate([ids, end]))
+                    tokens += len(ids) + 1
         if writer:
             writer.close()
             out.close()

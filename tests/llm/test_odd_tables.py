@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -104,5 +105,9 @@ def test_words_beyond_the_memory_are_encoded_alike(tokenizer, monkeypatch):
         encoder = token_files.Encoder(file.read())
     monkeypatch.setattr(token_files, "MEMORY_PIECES", 10)
     texts = [prose(n, 50) + " É ö12 ＡＢ ǅ́x ªº" for n in range(5)] * 2
+    texts += ["", " ", "two  spaces here", " first", "a \n b", "its author's,\nnext", "word \u00a0x", "x<|endoftext|> y", "漢字 1.5% (x)_y"]
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [encoder.encode(text).tolist() for text in texts] == expected
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+    monkeypatch.setattr(token_files, "PORTION_BYTES", 300)
+    portions = list(token_files.in_portions(pa.array(texts)))
+    assert len(portions) > 5 and [ids.tolist() for portion in portions for ids in encoder.encode(portion)] == expected
