@@ -92,6 +92,24 @@ def classify(existing: DataFrame, winners: DataFrame, stream: str | None = None)
     return judged.select(change.alias("change"), *PUNCH_COLUMNS, "_source_id").where("change is not null")
 
 
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Recorded changes of several imports as one: a row that came and went again is not inserted."""
+    gone = changes.where("change = 'delete'")
+    stays = changes.where("change = 'insert'").join(gone.select("log_id"), "log_id", "left_anti")
+    return gone.unionByName(stays)
+
+
+def after_changes(stored: DataFrame, changes: DataFrame, stream: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that recorded changes leave, and the rows that they add.
+
+    Log ids tell what to do, so that applying the same changes again gives the same rows.
+    """
+    told = changes.select("log_id", "change")
+    rest = stored.join(told, "log_id", "left").where("change is null or change = 'confirm'").withColumn(
+        "stream", F.when(F.col("change").isNull(), F.col("stream")).otherwise(F.lit(stream))).drop("change")
+    return rest, changes.where("change = 'insert'").drop("change").withColumn("stream", F.lit(stream).cast("string"))
+
+
 def max_log_id(punch_log: DataFrame) -> int:
     row = punch_log.agg(F.coalesce(F.max("log_id"), F.lit(0).cast("bigint")).alias("m")).first()
     return int(row["m"])

@@ -16,6 +16,11 @@ was.  Before partitions are replaced, a note names the staged copy; if the run
 stops half-way, the next writer finishes the replacement from that copy
 (``finish_rewrites``).  One writer per table is assumed.
 
+A job that changes the punch log page after page would rewrite the same days for
+every page.  It opens a series instead: from then on ``read`` adds the changes that
+the job records in the feed, so each page is committed as soon as it is recorded, and
+``finish_rewrites`` merges them all into the partitions at once.
+
 Tables that are small or that readers must never see half-written (the roster,
 cursors, sequences) are replaced by snapshot instead: each replace writes a new folder under ``_snapshots`` and
 then drops a ``_COMMITTED`` marker into it.  Readers take the newest folder
@@ -33,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from punchflow import schemas
+from punchflow.operators.upsert import after_changes, net_changes
 
 PARTITIONS: dict[str, list[str]] = {
     "device_logs": ["shard_year", "shard_month"],
@@ -51,6 +57,12 @@ COMMITTED = "_COMMITTED"
 REWRITES = "_rewrites"
 DONE = ".done"
 
+# Notes of series of changes, in the table's own folder, so that they end with it when it is replaced.
+SERIES = "_series"
+
+# The feed that a table's changes are recorded in.
+FEEDS = {"punch_log": "punch_log_changes"}
+
 # Columns that jobs keep for themselves; readers don't see them.
 HIDDEN: dict[str, list[T.StructField]] = {
     "punch_log": [T.StructField("stream", T.StringType())],  # the stream that last confirmed the row
@@ -164,19 +176,46 @@ class Lake:
         return None
 
     def read(self, name: str, keep_layout: bool = False) -> DataFrame:
-        schema = self.schema(name, hidden=True)
-        snapshot = self.current_snapshot(name) if name in SNAPSHOT_TABLES else None
-        if snapshot is not None:
-            df = self.spark.read.schema(schema).parquet(snapshot)
-        elif not self.exists(name):
-            df = self.spark.createDataFrame([], schema)
-        else:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
+        df = self._read_files(name)
+        changes = self.series_changes(name)
+        if changes is not None:
+            rest, added = after_changes(df, net_changes(changes))
+            df = rest.unionByName(self.with_layout(name, added))
         if not keep_layout:
             drop = [*DERIVED.get(name, {}), *(field.name for field in HIDDEN.get(name, []))]
             df = df.drop(*drop)
         # Parquet puts partition columns last; give them back their declared place.
-        return df.select(*[c for c in schema.fieldNames() if c in df.columns])
+        return df.select(*[c for c in self.schema(name, hidden=True).fieldNames() if c in df.columns])
+
+    def _read_files(self, name: str) -> DataFrame:
+        schema = self.schema(name, hidden=True)
+        snapshot = self.current_snapshot(name) if name in SNAPSHOT_TABLES else None
+        if snapshot is not None:
+            return self.spark.read.schema(schema).parquet(snapshot)
+        if not self.exists(name):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def _open_notes(self, folder: str) -> list[str]:
+        """Notes in ``folder`` that nobody has marked as done, oldest first."""
+        fs, p = self._fs(folder)
+        if not fs.exists(p):
+            return []
+        notes = {status.getPath().getName(): status.getModificationTime() for status in fs.listStatus(p)}
+        return [n for n in sorted(notes, key=notes.get) if not n.endswith(DONE) and n + DONE not in notes]
+
+    def series_changes(self, name: str) -> DataFrame | None:
+        """Changes recorded in open series, which the table's partitions lack; None if there are none."""
+        series = self._open_notes(f"{self.path(name)}/{SERIES}") if name in FEEDS else []
+        if not series or not self.exists(FEEDS[name]):
+            return None
+        fs, feed = self._fs(self.path(FEEDS[name]))
+        imports = [status.getPath() for status in fs.listStatus(feed)]
+        folders = [p.toString() for p in imports if p.getName().removeprefix("import_id=").split("-")[0] in series
+                   and self.path_exists(f"{p.toString()}/_SUCCESS")]
+        if not folders:
+            return None
+        return self.spark.read.schema(T.StructType(self.schema(FEEDS[name]).fields[:-1])).parquet(*folders)
 
     # -- writes -----------------------------------------------------------
     def _writer(self, name: str, df: DataFrame, mode: str):
@@ -249,21 +288,39 @@ class Lake:
         (self._writer(name, staged, "overwrite").option("partitionOverwriteMode", "dynamic")
          .parquet(self.path(name)))
 
+    def open_series(self, name: str) -> str:
+        """Begin a series of changes; those recorded under import ids that begin with its name and ``-`` belong to it."""
+        series = uuid.uuid4().hex
+        fs, note = self._fs(f"{self.path(name)}/{SERIES}/{series}")
+        fs.create(note, False).close()
+        return series
+
+    def merge_changes(self, name: str, changes: DataFrame, stream: str | None = None) -> None:
+        """Rewrite the days of the punch log that recorded changes fall on."""
+        days = [r["d"] for r in changes.select(F.to_date("log_date").alias("d")).distinct().collect()]
+        if days:
+            stored = self._read_files(name).where(F.col("log_day").isin(days)).drop("log_day")
+            rest, added = after_changes(stored, changes, stream)
+            self.overwrite_partitions(name, rest.unionByName(added))
+
     def finish_rewrites(self, name: str) -> None:
-        """Complete the partition rewrites of ``name`` that an earlier run began and did not finish.
+        """Complete the partition rewrites of ``name`` that were begun and not finished, and end its series.
 
         Jobs call this before they read a table that they are going to rewrite.
         The earlier run's note stays; a second one beside it says that it is done.
         """
-        fs, folder = self._fs(f"{self.root}/{REWRITES}/{name}")
-        if not fs.exists(folder):
-            return
-        notes = {status.getPath().getName(): status.getModificationTime() for status in fs.listStatus(folder)}
-        for note in sorted(notes, key=notes.get):
-            if note.endswith(DONE) or note + DONE in notes:
-                continue
+        for note in self._open_notes(f"{self.root}/{REWRITES}/{name}"):
             self._swap_partitions(name, self.spark.read.parquet(f"{self.root}/_staging/{note}"))
-            fs.create(self._fs(f"{self.root}/{REWRITES}/{name}/{note}{DONE}")[1], False).close()
+            self._end_note(f"{self.root}/{REWRITES}/{name}/{note}")
+        changes = self.series_changes(name)
+        if changes is not None:
+            self.merge_changes(name, net_changes(changes))
+        for series in self._open_notes(f"{self.path(name)}/{SERIES}"):
+            self._end_note(f"{self.path(name)}/{SERIES}/{series}")
+
+    def _end_note(self, note: str) -> None:
+        fs, done = self._fs(note + DONE)
+        fs.create(done, False).close()
 
     def reserve_ids(self, name: str, count: int, current_max) -> int:
         """Reserve ``count`` new ids of sequence ``name``; returns the base (ids are base+1..base+count).

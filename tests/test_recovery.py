@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from punchflow import schemas
+from punchflow.config import RunConfig
 from punchflow.operators.upsert import classify
 from punchflow.plans import hr_export, punch_changes, timeline_fetch, timeline_ingest
-from punchflow.plans.device_import import upsert_device_rows
+from punchflow.plans.device_import import drain, import_page, upsert_device_rows
 from punchflow.plans.republish import republish
 from punchflow.sinks.lake import Lake
 from punchflow.sources.timeline import activity_time_texts
@@ -120,6 +121,49 @@ def test_clock_to_hr_loses_and_repeats_nothing(spark, monkeypatch, module, name)
     assert hr_export.export(lake, RUN)[0].count() == 0
 
 
+PAGES = RunConfig(run_date=RUN.run_date, run_ts=RUN.run_ts, page_size=2)
+
+
+def waiting_rows(spark):
+    """A stored punch that a page replaces, and a shard of three pages; the last holds a punch of the first again."""
+    times = ["2026-06-02 09:00:00", "2026-06-02 10:00:00", "2026-06-02 11:00:00", "2026-05-30 09:00:00", "2026-06-02 10:00:00"]
+    rows = device_rows(spark, *((10 + i, at) for i, at in enumerate(times))).withColumns({"user_id": F.lit("50001"), "shard_month": F.lit(6)})
+    return punches(spark, (1, "50001", "2026-06-02 03:30:00"), (2, "50001", "2026-06-01 03:30:00")), rows
+
+
+def sources(lake):
+    return sorted(r.source_log_id for r in lake.read("punch_log").collect())
+
+
+def test_a_drain_rewrites_the_days_once(spark, monkeypatch):
+    lake = Lake.fresh(spark)
+    log, rows = waiting_rows(spark)
+    lake.load("punch_log", log)
+    written, swap = [], lake._swap_partitions
+    monkeypatch.setattr(lake, "_swap_partitions", lambda name, staged: (written.append(staged.count()), swap(name, staged)))
+    # The mark leaves out the punch of May, so that the last page begins with it.
+    assert [(r.total, r.extra["mark"]) for r in drain(lake, rows, PAGES)] == [(2, 2), (2, 11), (2, 12), (0, 14)]
+    assert sources(lake) == ["10", "12", "13", "14", "2"]
+    assert written == [4]
+
+
+def test_a_stopped_drain_keeps_its_pages_and_goes_on(spark, monkeypatch):
+    log, rows = waiting_rows(spark)
+    root, single = Lake.fresh(spark).root, Lake.fresh(spark)
+    for lake in (Lake(spark, root), single):
+        lake.load("punch_log", log)
+    with monkeypatch.context() as patch:
+        fails_at(patch, punch_changes, "record", 2, after=True)
+        with pytest.raises(RuntimeError, match="stopped"):
+            drain(Lake(spark, root), rows, PAGES)
+    for _ in range(2):
+        import_page(single, rows, PAGES)
+    assert rows_of(Lake(spark, root)) == rows_of(single)
+    drain(Lake(spark, root), rows, PAGES)
+    assert sources(Lake(spark, root)) == ["10", "12", "13", "14", "2"]
+    assert spark.read.parquet(f"{root}/punch_log").count() == 5
+
+
 def test_the_feed_keeps_earlier_imports_and_repeats_none(spark):
     lake = Lake.fresh(spark)
     lake.load("punch_log", punches(spark, (1, "500010", "2026-06-02 03:30:00")))
