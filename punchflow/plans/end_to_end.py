@@ -7,7 +7,8 @@ One run, one run date and one audit time:
 3. the field-sales rollup since yesterday, published as punches;
 4. the engineer pairs of yesterday, published as punches;
 5. the device import, drained page by page, so clock rows and the punches
-   the syncs just published reach the punch log;
+   the syncs just published reach the punch log, whose days are rewritten
+   once, however many pages there are;
 6. the HR export of everything past the cursor.
 
 Punches published by the syncs are already stored time; the import is told

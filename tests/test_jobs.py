@@ -241,6 +241,19 @@ def test_end_to_end_exports_exactly_the_new_eligible_punches(spark):
     assert [r.job for r in reports][:4] == ["roster", "timeline", "sales_rollup_yesterday", "crm_previous_day"]
 
 
+def test_end_to_end_rewrites_the_punch_log_once_for_many_pages(spark, monkeypatch):
+    from punchflow.plans import end_to_end
+
+    src = TableSet(spark, data_path("sf0.001"))
+    lake = _lake(spark, src, ["device_logs", "punch_log", "daily_tasks", "export_cursors", "hr_outbox"])
+    rewritten, swap = [], lake._swap_partitions
+    monkeypatch.setattr(lake, "_swap_partitions", lambda name, staged: (rewritten.append(name), swap(name, staged)))
+    _, reports = end_to_end.run(lake, src.roster_pages, src.timeline_docs, src.sales_mapping, src.crm_pairs,
+                                src.crm_mapping, RunConfig(RUN.run_date, RUN.run_ts, page_size=30))
+    assert len([r for r in reports if r.job == "device_import" and r.total]) > 1
+    assert rewritten == ["punch_log"]
+
+
 def test_lookback_rewrite_is_repeatable_and_confined(spark):
     from punchflow.plans import timeline_ingest
 
